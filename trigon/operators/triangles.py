@@ -32,8 +32,14 @@ from trigon.operators.skew import hot_vertices, salted_join
 
 @dataclass(frozen=True)
 class Oriented:
-    """A degree-oriented graph: edges ``[*keys, x, y]`` from lower to higher."""
+    """A degree-oriented graph: edges ``[*keys, x, y]`` from lower to higher.
 
+    ``canonical`` and ``edges`` are materialized in the shared checkpoint
+    folder: every count reads them from there instead of recomputing the
+    parse, the dedup and the degree joins once per plan branch.
+    """
+
+    canonical: DataFrame
     edges: DataFrame
     degrees: DataFrame
     hot: DataFrame
@@ -50,6 +56,7 @@ def orient(edges: DataFrame, keys: Sequence[str] = ("graph_id",),
     keys = tuple(keys)
     hot_degree = hot_degree or session.hot_degree(spark)
     max_hot = max_hot or session.max_hot_vertices(spark)
+    edges = session.materialize(edges)
     deg = vertex_degrees(edges.select(*keys, "u", "v"), keys)
     hot = hot_vertices(deg, keys, hot_degree, max_hot)
     du = deg.select(*keys, F.col("vertex").alias("u"), F.col("degree").alias("_du"))
@@ -65,7 +72,7 @@ def orient(edges: DataFrame, keys: Sequence[str] = ("graph_id",),
         F.when(u_first, v).otherwise(u).alias("y"),
         *extra,
     )
-    return Oriented(oriented, deg, hot, keys)
+    return Oriented(edges, session.materialize(oriented), deg, hot, keys)
 
 
 def _closing_arrays(oriented: Oriented, edges: DataFrame, group_keys: Sequence[str]) -> DataFrame:
@@ -78,12 +85,12 @@ def _closing_arrays(oriented: Oriented, edges: DataFrame, group_keys: Sequence[s
     gkeys = keys + list(group_keys)
     out = edges.groupBy(*gkeys, "x").agg(F.collect_list("y").alias("_out"))
     head = out.select(*gkeys, F.col("x").alias("y"), F.col("_out").alias("ny"))
-    tail = out.where(F.size("_out") >= 2).select(*gkeys, "x", F.col("_out").alias("nx"))
-    with_head = salted_join(
-        edges.select(*gkeys, "x", "y"), head, oriented.hot, keys, "y",
-        spread=["x"], extra_keys=group_keys,
+    # Exploding each tail's array gives back its edges with N+(x) attached,
+    # so no join on x is needed; only tails with two out-edges can close.
+    tails = out.where(F.size("_out") >= 2).select(
+        *gkeys, "x", F.col("_out").alias("nx"), F.explode("_out").alias("y")
     )
-    return with_head.join(tail, gkeys + ["x"])
+    return salted_join(tails, head, oriented.hot, keys, "y", spread=["x"], extra_keys=group_keys)
 
 
 def count_in_groups(oriented: Oriented, edges: DataFrame | None = None,
@@ -146,7 +153,8 @@ def triangles_per_vertex(edges: DataFrame, keys: Sequence[str] = ("graph_id",))
 def triangles_per_edge(edges: DataFrame, keys: Sequence[str] = ("graph_id",)) -> DataFrame:
     """``[*keys, u, v, triangles]``: the support of every canonical edge, 0 allowed."""
     keys = list(keys)
-    found = list_triangles(edges, keys)
+    oriented = orient(edges, keys)
+    found = list_in_groups(oriented)
     sides = F.array(
         F.struct(F.col("u").alias("u"), F.col("v").alias("v")),
         F.struct(F.col("u").alias("u"), F.col("w").alias("v")),
@@ -157,7 +165,7 @@ def triangles_per_edge(edges: DataFrame, keys: Sequence[str] = ("graph_id",)) ->
         .groupBy(*keys, "u", "v")
         .agg(F.count(F.lit(1)).alias("triangles"))
     )
-    return edges.select(*keys, "u", "v").join(support, keys + ["u", "v"], "left").select(
+    return oriented.canonical.select(*keys, "u", "v").join(support, keys + ["u", "v"], "left").select(
         *keys, "u", "v", F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles")
     )
 

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from trigon.functions.hashing import residue
 from trigon.operators.profile import local_clustering
 from trigon.operators.triangles import (
+    count_in_groups,
     count_triangles,
     list_triangles,
     ordered_wedges as wedge_paths,
+    orient,
     triangles_per_edge as edge_support,
     triangles_per_vertex as vertex_triangles,
     wedge_counts,
@@ -48,13 +50,10 @@ def triangle_count_exact_text(spark: SparkSession, root: str,
     """
     t = open_tables(spark, root)
     quarantine_text_lines(t, quarantine)
-    edges = text_edges(t)
-    sizes = edges.groupBy("graph_id").agg(F.count(F.lit(1)).alias("edges"))
-    verts = (
-        edges.select("graph_id", F.explode(F.array("u", "v")).alias("vertex"))
-        .groupBy("graph_id").agg(F.count_distinct("vertex").alias("vertices"))
-    )
-    counts = count_triangles(edges)
+    oriented = orient(text_edges(t))
+    sizes = oriented.canonical.groupBy("graph_id").agg(F.count(F.lit(1)).alias("edges"))
+    verts = oriented.degrees.groupBy("graph_id").agg(F.count(F.lit(1)).alias("vertices"))
+    counts = count_in_groups(oriented)
     joined = (
         t.graph_ids(TEXT).join(sizes, "graph_id", "left").join(verts, "graph_id", "left")
         .join(counts, "graph_id", "left")
@@ -109,9 +108,9 @@ def local_clustering_coefficient(spark: SparkSession, root: str) -> DataFrame:
 def global_clustering_coefficient(spark: SparkSession, root: str) -> DataFrame:
     """Transitivity ``3 T / wedges`` of every graph; null without wedges."""
     t = open_tables(spark, root)
-    edges = every_graph_edges(t)
-    tri = count_triangles(edges)
-    wed = wedge_counts(edges).select("graph_id", "wedges")
+    oriented = orient(every_graph_edges(t))
+    tri = count_in_groups(oriented)
+    wed = wedge_counts(oriented.canonical).select("graph_id", "wedges")
     joined = zero_fill(
         t.graph_ids().join(tri, "graph_id", "left").join(wed, "graph_id", "left"),
         "triangles", "wedges",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 HOT_DEGREE_CONF = "trigon.hotDegree"
 """Session conf: vertices with at least this degree are salted in joins."""
@@ -39,16 +39,28 @@ def max_hot_vertices(spark: SparkSession) -> int:
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for working tables: the checkpoint folder if set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_trigon"
-        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
-    return root.rstrip("/")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_trigon"
+    root = root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root + "/checkpoints")
+    return root
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root, for one job run."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and returns it read back.
+
+    Used where one intermediate table feeds several branches of a plan:
+    it is computed once, later stages start from durable files (so a lost
+    executor costs a re-read, not a recomputation from the raw input), and
+    the downstream plans stay small.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
