@@ -10,19 +10,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigon.functions.parse import parse_reason, parsed_dst, parsed_src
+from trigon.functions.parse import line_numbers, reason_from
+
+
+def _extracted(lines: DataFrame, extra_fields: str) -> DataFrame:
+    """Lines with ``_t1, _t2`` (number texts, '' when malformed) and ``_src, _dst``.
+
+    The two texts come from one regular expression over the line, evaluated
+    once per line by a one-row generator. A generator's output is a real
+    column to the optimizer, so later filters and projections refer to it
+    instead of each repeating the regular expression.
+    """
+    first, second = line_numbers(F.col("value"), extra_fields)
+    extracted = lines.select(
+        "*", F.inline(F.array(F.struct(first.alias("_t1"), second.alias("_t2"))))
+    )
+    return extracted.withColumn(
+        "_src", F.translate(F.col("_t1"), "_", "").try_cast("bigint")
+    ).withColumn("_dst", F.translate(F.col("_t2"), "_", "").try_cast("bigint"))
+
+
+def _good() -> Column:
+    """A well-formed line whose two numbers fit 64 bits."""
+    return (F.col("_t1") != "") & F.col("_src").isNotNull() & F.col("_dst").isNotNull()
+
+
+_HELPERS = ["_t1", "_t2", "_src", "_dst"]
 
 
 def with_parse(lines: DataFrame, extra_fields: str = "error") -> DataFrame:
-    """Adds ``reason`` (null for a good line), ``src`` and ``dst`` to lines."""
-    value = F.col("value")
-    reason = parse_reason(value, extra_fields)
-    return lines.withColumn("reason", reason).withColumn(
-        "src", F.when(F.col("reason").isNull(), parsed_src(value))
-    ).withColumn("dst", F.when(F.col("reason").isNull(), parsed_dst(value)))
+    """Adds ``reason`` (null for a good line), ``src`` and ``dst`` to lines.
+
+    Only malformed lines pay for the detailed checks behind ``reason``.
+    """
+    reason = reason_from(F.col("value"), F.col("_t1"), F.col("_src"), F.col("_dst"), extra_fields)
+    return (
+        _extracted(lines, extra_fields)
+        .withColumn("reason", F.when(~_good(), reason))
+        .withColumn("src", F.when(_good(), F.col("_src")))
+        .withColumn("dst", F.when(_good(), F.col("_dst")))
+        .drop(*_HELPERS)
+    )
 
 
 def parse_edges(lines: DataFrame, extra_fields: str = "error") -> DataFrame:
@@ -32,19 +63,20 @@ def parse_edges(lines: DataFrame, extra_fields: str = "error") -> DataFrame:
     """
     keep = [c for c in lines.columns if c != "value"]
     return (
-        with_parse(lines, extra_fields)
-        .where(F.col("reason").isNull())
-        .select(*keep, "src", "dst")
+        _extracted(lines, extra_fields)
+        .where(_good())
+        .select(*keep, F.col("_src").alias("src"), F.col("_dst").alias("dst"))
     )
 
 
 def bad_lines(lines: DataFrame, extra_fields: str = "error") -> DataFrame:
     """Lines that do not parse, with the first ``reason`` they fail."""
     keep = [c for c in lines.columns if c != "value"]
+    reason = reason_from(F.col("value"), F.col("_t1"), F.col("_src"), F.col("_dst"), extra_fields)
     return (
-        with_parse(lines, extra_fields)
-        .where(F.col("reason").isNotNull())
-        .select(*keep, "reason", "value")
+        _extracted(lines, extra_fields)
+        .where(~_good())
+        .select(*keep, reason.alias("reason"), "value")
     )
 
 
