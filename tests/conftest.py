@@ -35,6 +35,11 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    return data_dir()
+
+
 @pytest.fixture(scope="session")
 def sf_small() -> str:
     return str(data_dir() / "sf0.001")

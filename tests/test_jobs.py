@@ -148,9 +148,8 @@ def test_empty_graph_reports_zero(spark, sf_small):
 
 
 @pytest.mark.parametrize("folder", ["odd"])
-def test_odd_tables(spark, folder):
-    from conftest import data_dir
-    root = data_dir() / folder
+def test_odd_tables(spark, data_root, folder):
+    root = data_root / folder
     if not root.exists():
         pytest.skip("no odd tables")
     got = {r.graph_id: r.triangles for r in triangle_jobs.triangle_count_exact(spark, str(root)).collect()}
