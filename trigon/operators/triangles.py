@@ -34,9 +34,10 @@ from trigon.operators.skew import hot_vertices, salted_join
 class Oriented:
     """A degree-oriented graph: edges ``[*keys, x, y]`` from lower to higher.
 
-    ``canonical`` and ``edges`` are materialized in the shared checkpoint
-    folder: every count reads them from there instead of recomputing the
-    parse, the dedup and the degree joins once per plan branch.
+    ``canonical``, ``edges``, ``degrees`` and ``hot`` are materialized in the
+    shared checkpoint folder: every count reads them from there instead of
+    recomputing the parse, the dedup and the degree joins once per plan
+    branch.
     """
 
     canonical: DataFrame
@@ -57,8 +58,8 @@ def orient(edges: DataFrame, keys: Sequence[str] = ("graph_id",),
     hot_degree = hot_degree or session.hot_degree(spark)
     max_hot = max_hot or session.max_hot_vertices(spark)
     edges = session.materialize(edges)
-    deg = vertex_degrees(edges.select(*keys, "u", "v"), keys)
-    hot = hot_vertices(deg, keys, hot_degree, max_hot)
+    deg = session.materialize(vertex_degrees(edges.select(*keys, "u", "v"), keys))
+    hot = session.materialize(hot_vertices(deg, keys, hot_degree, max_hot))
     du = deg.select(*keys, F.col("vertex").alias("u"), F.col("degree").alias("_du"))
     dv = deg.select(*keys, F.col("vertex").alias("v"), F.col("degree").alias("_dv"))
     with_du = salted_join(edges, du, hot, keys, "u", spread=["v"])
@@ -75,6 +76,27 @@ def orient(edges: DataFrame, keys: Sequence[str] = ("graph_id",),
     return Oriented(edges, session.materialize(oriented), deg, hot, keys)
 
 
+def by_tail(oriented: Oriented) -> DataFrame:
+    """``oriented.edges`` hash-partitioned by ``[*keys, x]``, before any expansion.
+
+    Grouping a tail's out-edges then needs no shuffle, also after crossing
+    with a broadcast trial table (which keeps the partitioning of its big
+    side): the estimators shuffle ``m`` edges once instead of ``m`` times
+    the number of trials. A tail has at most ``sqrt(2m)`` out-edges, so no
+    partition key is a hub. The explicit null filter keeps the plans of both
+    sides of the closing join identical, so Spark reuses this exchange.
+
+    The partition count is the session's ``spark.sql.shuffle.partitions``,
+    given explicitly: adaptive execution would size the partitions by the
+    edges shuffled here, but each task then does the work of every trial.
+    """
+    keys = list(oriented.keys)
+    spark = oriented.edges.sparkSession
+    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    edges = oriented.edges.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return edges.repartition(partitions, *keys, "x")
+
+
 def _closing_arrays(oriented: Oriented, edges: DataFrame, group_keys: Sequence[str]) -> DataFrame:
     """Oriented edges ``[*keys, *group_keys, x, y, nx, ny]`` with out-neighbour arrays.
 
@@ -83,6 +105,7 @@ def _closing_arrays(oriented: Oriented, edges: DataFrame, group_keys: Sequence[s
     """
     keys = list(oriented.keys)
     gkeys = keys + list(group_keys)
+    edges = edges.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     out = edges.groupBy(*gkeys, "x").agg(F.collect_list("y").alias("_out"))
     head = out.select(*gkeys, F.col("x").alias("y"), F.col("_out").alias("ny"))
     # Exploding each tail's array gives back its edges with N+(x) attached,

@@ -27,7 +27,7 @@ from trigon.operators.sampling import (
     color_edges,
     trial_params,
 )
-from trigon.operators.triangles import count_in_groups, orient
+from trigon.operators.triangles import by_tail, count_in_groups, orient
 from trigon.operators.validation import (
     NODE_COLORS,
     PARTITIONS,
@@ -73,7 +73,7 @@ def triangles_per_color(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     colorings = valid_colorings(t.colorings())
     oriented = orient(table_edges(t))
-    mono = color_edges(oriented.edges, colorings).select("graph_id", "coloring_id", "grp", "x", "y")
+    mono = color_edges(by_tail(oriented), colorings).select("graph_id", "coloring_id", "grp", "x", "y")
     groups = mono.select("graph_id", "coloring_id", "grp").distinct()
     counts = count_in_groups(oriented, mono, group_keys=["coloring_id", "grp"])
     joined = groups.join(counts, ["graph_id", "coloring_id", "grp"], "left")
@@ -164,7 +164,7 @@ def triangles_per_partition(spark: SparkSession, root: str, colors: int = 4,
     t = open_tables(spark, root)
     trials = _bucket_trials(spark, colors, repetitions, seed)
     oriented = orient(table_edges(t))
-    bucketed = bucket_edges(oriented.edges, trials).select("graph_id", "run", "grp", "x", "y")
+    bucketed = bucket_edges(by_tail(oriented), trials).select("graph_id", "run", "grp", "x", "y")
     sizes = bucketed.groupBy("graph_id", "run", "grp").agg(F.count(F.lit(1)).alias("edges"))
     counts = count_in_groups(oriented, bucketed, group_keys=["run", "grp"])
     present = oriented.edges.select("graph_id").distinct()
