@@ -47,7 +47,7 @@ def _check_mode(extra_fields: str) -> str:
 
 
 def _to_long(number_text: Column) -> Column:
-    return F.translate(number_text, "_", "").try_cast("bigint")
+    return F.replace(number_text, F.lit("_"), F.lit("")).try_cast("bigint")
 
 
 def line_numbers(value: Column, extra_fields: str = "error") -> tuple[Column, Column]:

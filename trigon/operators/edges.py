@@ -29,8 +29,8 @@ def _extracted(lines: DataFrame, extra_fields: str) -> DataFrame:
         "*", F.inline(F.array(F.struct(first.alias("_t1"), second.alias("_t2"))))
     )
     return extracted.withColumn(
-        "_src", F.translate(F.col("_t1"), "_", "").try_cast("bigint")
-    ).withColumn("_dst", F.translate(F.col("_t2"), "_", "").try_cast("bigint"))
+        "_src", F.replace(F.col("_t1"), F.lit("_"), F.lit("")).try_cast("bigint")
+    ).withColumn("_dst", F.replace(F.col("_t2"), F.lit("_"), F.lit("")).try_cast("bigint"))
 
 
 def _good() -> Column:
