@@ -186,6 +186,52 @@ def approx_triangles_partitions(spark: SparkSession, root: str, colors: int = 4,
     return est.select("graph_id", "run", "estimate")
 
 
+def scaled_group_sum(spark: SparkSession, root: str, colors: int = 4,
+                     repetitions: int = 3, seed: int = 42) -> DataFrame:
+    """The estimator's last step: per table graph and run, the per-bucket counts summed, times ``C²``.
+
+    ``groups_with_triangles`` says how many of the ``colors`` buckets held
+    any triangle; a graph without edges gives zeros for every run.
+    """
+    per_group = triangles_per_partition(spark, root, colors, repetitions, seed)
+    kept = per_group.groupBy("graph_id", "run").agg(
+        F.count(F.when(F.col("triangles") > 0, F.lit(1))).alias("groups_with_triangles"),
+        F.sum("triangles").cast("bigint").alias("triangles_kept"),
+    )
+    trials = _bucket_trials(spark, colors, repetitions, seed)
+    graphs = open_tables(spark, root).graph_ids(TABLE)
+    est = scale_up(graphs, trials, kept, ["graph_id"], ["run"])
+    return zero_fill(est, "groups_with_triangles").select(
+        "graph_id", "run", "groups_with_triangles", "triangles_kept", "estimate"
+    )
+
+
+def repeated_trials(spark: SparkSession, root: str, colors: int = 4, repetitions: int = 5,
+                    seed: int = 42) -> DataFrame:
+    """Every repetition of both estimators per table graph, all in one plan.
+
+    Runs ``0..repetitions-1`` of node colouring, each with fresh coefficients
+    ``a, b``, and of random edge buckets (``a, b`` null), with the triangles
+    each run kept and its estimate. The graph is oriented once for both.
+    """
+    check_params(colors, repetitions)
+    t = open_tables(spark, root)
+    oriented = orient(table_edges(t))
+    graphs = t.graph_ids(TABLE)
+    color_trials = trial_params(spark, repetitions, seed).withColumn("colors", F.lit(colors))
+    by_colors = estimate_by_colors(oriented, graphs, color_trials).select(
+        "graph_id", F.lit(NODE_COLORS).alias("method"), "run", "a", "b", "triangles_kept", "estimate"
+    )
+    by_buckets = estimate_by_buckets(
+        oriented, graphs, _bucket_trials(spark, colors, repetitions, seed)
+    ).select(
+        "graph_id", F.lit(PARTITIONS).alias("method"), "run",
+        F.lit(None).cast("bigint").alias("a"), F.lit(None).cast("bigint").alias("b"),
+        "triangles_kept", "estimate",
+    )
+    return by_colors.unionByName(by_buckets)
+
+
 def approx_triangles_physical_partitions(spark: SparkSession, root: str,
                                          colors: int = 4) -> DataFrame:
     """Estimator 2 over balanced groups, as when counting inside physical partitions.

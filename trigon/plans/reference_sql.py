@@ -472,6 +472,30 @@ FROM present p CROSS JOIN runs r CROSS JOIN grps g
 LEFT JOIN sizes s ON s.run = r.run AND s.graph_id = p.graph_id AND s.grp = g.grp
 LEFT JOIN kept k ON k.run = r.run AND k.graph_id = p.graph_id AND k.grp = g.grp"""
 
+SCALED_GROUP_SUM = f"""WITH {TABLE_EDGES},{TABLE_GRAPHS},{_triangles("table_edges")},
+runs AS (SELECT CAST(r AS INTEGER) AS run FROM range(3) t(r)),
+kept AS (SELECT r.run, t.graph_id, {_bucket("t.u", "t.v", "42", "r.run", "4")} AS grp, count(*) AS triangles
+         FROM tri t CROSS JOIN runs r
+         WHERE {_bucket("t.u", "t.v", "42", "r.run", "4")} = {_bucket("t.v", "t.w", "42", "r.run", "4")}
+           AND {_bucket("t.u", "t.v", "42", "r.run", "4")} = {_bucket("t.u", "t.w", "42", "r.run", "4")}
+         GROUP BY ALL)
+SELECT g.graph_id, r.run, count(k.grp) AS groups_with_triangles,
+       CAST(coalesce(sum(k.triangles), 0) AS BIGINT) AS triangles_kept,
+       CAST(16 * coalesce(sum(k.triangles), 0) AS BIGINT) AS estimate
+FROM table_graphs g CROSS JOIN runs r
+LEFT JOIN kept k ON k.graph_id = g.graph_id AND k.run = r.run
+GROUP BY g.graph_id, r.run"""
+
+REPEATED_TRIALS = f"""WITH {TABLE_EDGES},{TABLE_GRAPHS},{_triangles("table_edges")},
+{_color_runs("table_edges", "table_graphs", 4, 5, 42)[1:]},
+bucket_run_ids AS (SELECT CAST(r AS INTEGER) AS run FROM range(5) t(r)),
+{_bucket_runs("table_graphs", 4, "bucket_run_ids", 42)[1:]}
+SELECT graph_id, 'node_colors' AS method, run, a, b, estimate // 16 AS triangles_kept, estimate
+FROM color_runs
+UNION ALL
+SELECT graph_id, 'partitions', run, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), estimate // 16, estimate
+FROM bucket_runs"""
+
 _REPORT_ESTIMATES = f"""{_color_runs("edges", "report_graphs", 4, 5, 42)[1:]},
 first_run AS (SELECT 0 AS run),
 {_bucket_runs("report_graphs", 4, "first_run", 42)[1:]},
@@ -642,6 +666,8 @@ def reference_sql() -> dict[str, str]:
         "approx_triangles_partitions": APPROX_TRIANGLES_PARTITIONS,
         "edge_random_buckets": EDGE_RANDOM_BUCKETS,
         "triangles_per_partition": TRIANGLES_PER_PARTITION,
+        "scaled_group_sum": SCALED_GROUP_SUM,
+        "repeated_trials": REPEATED_TRIALS,
         "run_report": RUN_REPORT,
         "run_report_table": RUN_REPORT_TABLE,
         "estimator_sweep": ESTIMATOR_SWEEP,
