@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trigon import session
 from trigon.operators.edges import bad_lines, canonical_edges, parse_edges
-from trigon.sources.snapshots import write_snapshot
+from trigon.sources.snapshots import read_snapshot, write_snapshot
 from trigon.sources.tables import TABLE, TEXT, GraphTables, tables
 
 
@@ -37,18 +37,42 @@ def every_graph_edges(t: GraphTables) -> DataFrame:
     return table_side.unionByName(text_side)
 
 
-def quarantine_text_lines(t: GraphTables, path: str | None = None) -> str:
-    """Writes the text graphs' bad lines (``graph_id, file_id, line_no, reason, value``).
+def write_quarantine(t: GraphTables, path: str | None = None) -> DataFrame:
+    """Writes the text graphs' bad lines and returns them, read back from that snapshot.
 
-    Returns the quarantine table's folder; a fresh one under the shared root
-    when ``path`` is None.
+    Columns ``graph_id, file_id, line_no, line_id, reason, value``. ``path``
+    is the quarantine table's folder; a fresh one under the shared root when
+    None. Later counts of bad lines read this small table instead of parsing
+    every line again.
     """
     path = path or session.fresh_dir(t.spark, "quarantine")
     bad = bad_lines(t.text_lines().select("graph_id", "file_id", "line_no", "line_id", "value"))
-    write_snapshot(bad.select("graph_id", "file_id", "line_no", "line_id", "reason", "value"), path)
+    snap = write_snapshot(bad.select("graph_id", "file_id", "line_no", "line_id", "reason", "value"), path)
+    return read_snapshot(t.spark, path, snap)
+
+
+def quarantine_text_lines(t: GraphTables, path: str | None = None) -> str:
+    """Writes the text graphs' bad lines; returns the quarantine table's folder."""
+    path = path or session.fresh_dir(t.spark, "quarantine")
+    write_quarantine(t, path)
     return path
 
 
+def line_counts(t: GraphTables, bad: DataFrame) -> DataFrame:
+    """``graph_id, edges, bad_lines`` per text graph with lines.
+
+    Every line is either good or bad, so good lines are all lines minus the
+    quarantined ones. Counting all lines reads only ``file_id``: no line
+    text is scanned or parsed for it.
+    """
+    lines = t.text_lines().groupBy("graph_id").agg(F.count(F.lit(1)).alias("_lines"))
+    per_graph = bad.groupBy("graph_id").agg(F.count(F.lit(1)).alias("bad_lines"))
+    bad_count = F.coalesce(F.col("bad_lines"), F.lit(0)).cast("bigint")
+    return lines.join(per_graph, "graph_id", "left").select(
+        "graph_id", (F.col("_lines") - bad_count).alias("edges"), bad_count.alias("bad_lines")
+    )
+
+
 def zero_fill(df: DataFrame, *cols: str) -> DataFrame:
     for c in cols:
         df = df.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
