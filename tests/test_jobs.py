@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trigon import session
 from trigon.operators.edges import bad_lines, canonical_edges
 from trigon.operators.estimate import estimate_by_buckets, estimate_by_colors
-from trigon.operators.sampling import trial_params
+from trigon.operators.sampling import small_side, trial_params
 from trigon.operators.triangles import count_in_groups, orient
 from trigon.plans import edge_jobs, estimator_jobs, ingest, reports, triangle_jobs
 from trigon.plans.ingest import merge_into_edge_table, read_edge_table
@@ -165,3 +165,18 @@ def test_odd_tables(spark, data_root, folder):
             adj.setdefault(u, set()).add(v)
         brute = sum(len(adj.get(u, set()) & adj.get(v, set())) for u, v in edges)
         assert count == brute
+
+
+def test_large_trial_tables_take_the_shuffled_path(spark, sf_small):
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    broadcast = rows(estimator_jobs.approx_triangles_node_colors_explicit(spark, sf_small))
+    trials = estimator_jobs.grid_trials(tables(spark, sf_small).trial_grid())
+    spark.conf.set(session.MAX_BROADCAST_TRIALS_CONF, "1")
+    try:
+        assert small_side(trials) is trials
+        shuffled = rows(estimator_jobs.approx_triangles_node_colors_explicit(spark, sf_small))
+    finally:
+        spark.conf.unset(session.MAX_BROADCAST_TRIALS_CONF)
+    assert shuffled == broadcast

@@ -3,8 +3,9 @@
 A *trial table* holds one row per repetition to run, keyed by trial columns
 (``run``, ``coloring_id``, ``config_id`` ...) and carrying ``colors`` plus
 either the colour coefficients ``a, b`` or the bucket ``seed``. Its size is
-the number of requested repetitions, never the data, so it is broadcast and
-crossed with the edges: every edge meets every trial in one pass.
+the number of requested repetitions, never the data, so it is broadcast
+(after a row-count check) and crossed with the edges: every edge meets every
+trial in one pass.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from trigon import session
 from trigon.functions.hashing import MAX_COLORS, color, draw_a, draw_b, edge_bucket
 
 
@@ -42,9 +44,24 @@ def trial_params(spark: SparkSession, repetitions: int, seed: int) -> DataFrame:
     )
 
 
+def small_side(table: DataFrame) -> DataFrame:
+    """``table`` with a broadcast hint when its row count is within the session's bound.
+
+    Trial and colouring tables are settings, not data, but they are read
+    from tables, so their size is checked rather than assumed: the count
+    stops at the bound plus one. A larger table is left to Spark's own join
+    choice, which shuffles instead of copying it to every executor.
+    """
+    spark = table.sparkSession
+    bound = session.max_broadcast_trials(spark)
+    if table.limit(bound + 1).count() <= bound:
+        return F.broadcast(table)
+    return table
+
+
 def with_trials(edges: DataFrame, trials: DataFrame) -> DataFrame:
-    """Every edge once per trial: a cross join with the broadcast trial table."""
-    return edges.crossJoin(F.broadcast(trials))
+    """Every edge once per trial: a cross join with the (checked, broadcast) trial table."""
+    return edges.crossJoin(small_side(trials))
 
 
 def color_edges(edges: DataFrame, trials: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
@@ -56,7 +73,7 @@ def color_edges(edges: DataFrame, trials: DataFrame, x: str = "x", y: str = "y")
     cx = color(F.col(x), F.col("colors"), F.col("a"), F.col("b"))
     cy = color(F.col(y), F.col("colors"), F.col("a"), F.col("b"))
     return (
-        edges.join(F.broadcast(trials), cx == cy, "inner")
+        edges.join(small_side(trials), cx == cy, "inner")
         .withColumn("grp", color(F.col(x), F.col("colors"), F.col("a"), F.col("b")))
     )
 

@@ -25,6 +25,7 @@ from trigon.operators.sampling import (
     bucket_edges,
     check_params,
     color_edges,
+    small_side,
     trial_params,
 )
 from trigon.operators.triangles import by_tail, count_in_groups, orient
@@ -53,7 +54,7 @@ def vertex_color(spark: SparkSession, root: str) -> DataFrame:
     """Colour of every table-graph vertex under every valid explicit colouring."""
     t = open_tables(spark, root)
     colorings = valid_colorings(t.colorings())
-    verts = _vertices(table_edges(t)).crossJoin(F.broadcast(colorings))
+    verts = _vertices(table_edges(t)).crossJoin(small_side(colorings))
     return verts.select(
         "coloring_id", "graph_id", "vertex",
         color(F.col("vertex"), F.col("colors"), F.col("a"), F.col("b")).alias("color"),
@@ -115,7 +116,7 @@ def color_class_sizes(spark: SparkSession, root: str) -> DataFrame:
     colorings = valid_colorings(t.colorings())
     edges = table_edges(t)
     keys = ["coloring_id", "graph_id", "color"]
-    verts = _vertices(edges).crossJoin(F.broadcast(colorings)).select(
+    verts = _vertices(edges).crossJoin(small_side(colorings)).select(
         "coloring_id", "graph_id",
         color(F.col("vertex"), F.col("colors"), F.col("a"), F.col("b")).alias("color"),
     ).groupBy(*keys).agg(F.count(F.lit(1)).alias("vertices"))
@@ -168,7 +169,7 @@ def triangles_per_partition(spark: SparkSession, root: str, colors: int = 4,
     sizes = bucketed.groupBy("graph_id", "run", "grp").agg(F.count(F.lit(1)).alias("edges"))
     counts = count_in_groups(oriented, bucketed, group_keys=["run", "grp"])
     present = oriented.edges.select("graph_id").distinct()
-    grid = present.crossJoin(F.broadcast(trials.select("run"))).crossJoin(
+    grid = present.crossJoin(small_side(trials.select("run"))).crossJoin(
         spark.range(colors).select(F.col("id").cast("int").alias("grp"))
     )
     keys = ["graph_id", "run", "grp"]

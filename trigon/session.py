@@ -18,8 +18,12 @@ HOT_DEGREE_CONF = "trigon.hotDegree"
 MAX_HOT_CONF = "trigon.maxHotVertices"
 """Session conf: at most this many vertices are treated as hot (broadcast bound)."""
 
+MAX_BROADCAST_TRIALS_CONF = "trigon.maxBroadcastTrials"
+"""Session conf: a trial or colouring table is broadcast only up to this many rows."""
+
 DEFAULT_HOT_DEGREE = 100_000
 DEFAULT_MAX_HOT = 100_000
+DEFAULT_MAX_BROADCAST_TRIALS = 100_000
 
 
 def _conf_int(spark: SparkSession, key: str, default: int) -> int:
@@ -37,6 +41,11 @@ def max_hot_vertices(spark: SparkSession) -> int:
     return max(1, _conf_int(spark, MAX_HOT_CONF, DEFAULT_MAX_HOT))
 
 
+def max_broadcast_trials(spark: SparkSession) -> int:
+    """Row bound under which a trial or colouring table is broadcast."""
+    return max(1, _conf_int(spark, MAX_BROADCAST_TRIALS_CONF, DEFAULT_MAX_BROADCAST_TRIALS))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for working tables: the checkpoint folder if set."""
     sc = spark.sparkContext
