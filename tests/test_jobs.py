@@ -180,3 +180,16 @@ def test_large_trial_tables_take_the_shuffled_path(spark, sf_small):
     finally:
         spark.conf.unset(session.MAX_BROADCAST_TRIALS_CONF)
     assert shuffled == broadcast
+
+
+def test_trials_expand_after_the_only_shuffle_of_the_edges(spark, sf_small):
+    t = tables(spark, sf_small)
+    oriented = orient(canonical_edges(t.edge_pairs()))
+    trials = trial_params(spark, 3, 7).withColumn("colors", F.lit(2)).withColumn("seed", F.lit(7))
+    plan = _plan(estimate_by_buckets(oriented, t.graph_ids(), trials)).splitlines()
+    # Below each per-tail aggregate, the trial cross join must come before any exchange.
+    aggregates = [i for i, ln in enumerate(plan) if "ObjectHashAggregate" in ln]
+    assert aggregates
+    for i in aggregates:
+        below = [ln for ln in plan[i + 1:] if "Exchange" in ln or "BroadcastNestedLoopJoin" in ln]
+        assert below and "BroadcastNestedLoopJoin" in below[0]
