@@ -86,13 +86,13 @@ def by_tail(oriented: Oriented) -> DataFrame:
     partition key is a hub. The explicit null filter keeps the plans of both
     sides of the closing join identical, so Spark reuses this exchange.
 
-    The partition count is the session's ``spark.sql.shuffle.partitions``,
-    given explicitly: adaptive execution would size the partitions by the
-    edges shuffled here, but each task then does the work of every trial.
+    The partition count is given explicitly (``trigon.tailPartitions``,
+    by default ``spark.sql.shuffle.partitions``): adaptive execution would
+    size the partitions by the edges shuffled here, but each task then does
+    the work of every trial.
     """
     keys = list(oriented.keys)
-    spark = oriented.edges.sparkSession
-    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = session.tail_partitions(oriented.edges.sparkSession)
     edges = oriented.edges.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     return edges.repartition(partitions, *keys, "x")
 

@@ -21,6 +21,9 @@ MAX_HOT_CONF = "trigon.maxHotVertices"
 MAX_BROADCAST_TRIALS_CONF = "trigon.maxBroadcastTrials"
 """Session conf: a trial or colouring table is broadcast only up to this many rows."""
 
+TAIL_PARTITIONS_CONF = "trigon.tailPartitions"
+"""Session conf: partitions of the edges grouped by tail before estimator trials expand them."""
+
 DEFAULT_HOT_DEGREE = 100_000
 DEFAULT_MAX_HOT = 100_000
 DEFAULT_MAX_BROADCAST_TRIALS = 100_000
@@ -46,6 +49,16 @@ def max_broadcast_trials(spark: SparkSession) -> int:
     return max(1, _conf_int(spark, MAX_BROADCAST_TRIALS_CONF, DEFAULT_MAX_BROADCAST_TRIALS))
 
 
+def tail_partitions(spark: SparkSession) -> int:
+    """Partitions for edges grouped by tail; ``spark.sql.shuffle.partitions`` unless set.
+
+    Each of these tasks does the work of every trial crossed with its edges,
+    so a cluster may size this above its ordinary shuffle partition count.
+    """
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, _conf_int(spark, TAIL_PARTITIONS_CONF, default))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for working tables: the checkpoint folder if set."""
     sc = spark.sparkContext
