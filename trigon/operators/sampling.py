@@ -44,27 +44,38 @@ def trial_params(spark: SparkSession, repetitions: int, seed: int) -> DataFrame:
     )
 
 
-def small_side(table: DataFrame) -> DataFrame:
+def checked_rows(table: DataFrame, rows: int | None = None) -> int:
+    """``rows`` when the caller knows the count from its parameters, else a bounded count.
+
+    The count stops at the session's broadcast bound plus one, so checking a
+    table that turns out large costs no more than reading that many rows.
+    """
+    if rows is not None:
+        return rows
+    bound = session.max_broadcast_trials(table.sparkSession)
+    return table.limit(bound + 1).count()
+
+
+def small_side(table: DataFrame, rows: int | None = None) -> DataFrame:
     """``table`` with a broadcast hint when its row count is within the session's bound.
 
-    Trial and colouring tables are settings, not data, but they are read
-    from tables, so their size is checked rather than assumed: the count
-    stops at the bound plus one. A larger table is left to Spark's own join
-    choice, which shuffles instead of copying it to every executor.
+    Trial tables built from parameters pass their known ``rows``; tables
+    read from data (colourings, requested settings) are counted. A larger
+    table is left to Spark's own join choice, which shuffles instead of
+    copying it to every executor.
     """
-    spark = table.sparkSession
-    bound = session.max_broadcast_trials(spark)
-    if table.limit(bound + 1).count() <= bound:
+    if checked_rows(table, rows) <= session.max_broadcast_trials(table.sparkSession):
         return F.broadcast(table)
     return table
 
 
-def with_trials(edges: DataFrame, trials: DataFrame) -> DataFrame:
+def with_trials(edges: DataFrame, trials: DataFrame, rows: int | None = None) -> DataFrame:
     """Every edge once per trial: a cross join with the (checked, broadcast) trial table."""
-    return edges.crossJoin(small_side(trials))
+    return edges.crossJoin(small_side(trials, rows))
 
 
-def color_edges(edges: DataFrame, trials: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+def color_edges(edges: DataFrame, trials: DataFrame, x: str = "x", y: str = "y",
+                rows: int | None = None) -> DataFrame:
     """Monochromatic edges per trial, tagged ``grp`` with their colour.
 
     ``trials`` carries ``colors, a, b``. The colour test runs inside the
@@ -73,13 +84,13 @@ def color_edges(edges: DataFrame, trials: DataFrame, x: str = "x", y: str = "y")
     cx = color(F.col(x), F.col("colors"), F.col("a"), F.col("b"))
     cy = color(F.col(y), F.col("colors"), F.col("a"), F.col("b"))
     return (
-        edges.join(small_side(trials), cx == cy, "inner")
+        edges.join(small_side(trials, rows), cx == cy, "inner")
         .withColumn("grp", color(F.col(x), F.col("colors"), F.col("a"), F.col("b")))
     )
 
 
 def bucket_edges(edges: DataFrame, trials: DataFrame, x: str = "x", y: str = "y",
-                 run: str = "run") -> DataFrame:
+                 run: str = "run", rows: int | None = None) -> DataFrame:
     """Every edge once per trial, with ``grp`` a uniform random bucket in ``0..colors-1``.
 
     ``trials`` carries ``seed`` and ``colors``. The bucket hashes the seed,
@@ -89,7 +100,7 @@ def bucket_edges(edges: DataFrame, trials: DataFrame, x: str = "x", y: str = "y"
     """
     u = F.least(F.col(x), F.col(y))
     v = F.greatest(F.col(x), F.col(y))
-    return with_trials(edges, trials).withColumn(
+    return with_trials(edges, trials, rows).withColumn(
         "grp", edge_bucket(F.col("seed"), F.col(run), u, v, F.col("colors"))
     )
 

@@ -25,6 +25,7 @@ from trigon.operators.sampling import (
     bucket_edges,
     check_params,
     color_edges,
+    checked_rows,
     small_side,
     trial_params,
 )
@@ -116,11 +117,12 @@ def color_class_sizes(spark: SparkSession, root: str) -> DataFrame:
     colorings = valid_colorings(t.colorings())
     edges = table_edges(t)
     keys = ["coloring_id", "graph_id", "color"]
-    verts = _vertices(edges).crossJoin(small_side(colorings)).select(
+    rows = checked_rows(colorings)
+    verts = _vertices(edges).crossJoin(small_side(colorings, rows)).select(
         "coloring_id", "graph_id",
         color(F.col("vertex"), F.col("colors"), F.col("a"), F.col("b")).alias("color"),
     ).groupBy(*keys).agg(F.count(F.lit(1)).alias("vertices"))
-    mono = color_edges(edges, colorings, x="u", y="v").groupBy(
+    mono = color_edges(edges, colorings, x="u", y="v", rows=rows).groupBy(
         "coloring_id", "graph_id", F.col("grp").alias("color")
     ).agg(F.count(F.lit(1)).alias("edges"))
     return zero_fill(verts.join(mono, keys, "left"), "edges").select(*keys, "vertices", "edges")
@@ -132,7 +134,7 @@ def approx_triangles_node_colors(spark: SparkSession, root: str, colors: int = 4
     check_params(colors, repetitions)
     t = open_tables(spark, root)
     trials = trial_params(spark, repetitions, seed).withColumn("colors", F.lit(colors))
-    est = estimate_by_colors(orient(table_edges(t)), t.graph_ids(TABLE), trials)
+    est = estimate_by_colors(orient(table_edges(t)), t.graph_ids(TABLE), trials, trial_rows=repetitions)
     return est.select("graph_id", "run", "a", "b", "estimate")
 
 
@@ -149,7 +151,7 @@ def edge_random_buckets(spark: SparkSession, root: str, colors: int = 4,
     check_params(colors, repetitions, coloring=False)
     t = open_tables(spark, root)
     trials = _bucket_trials(spark, colors, repetitions, seed)
-    return bucket_edges(table_edges(t), trials, x="u", y="v").select("run", "graph_id", "u", "v", "grp")
+    return bucket_edges(table_edges(t), trials, x="u", y="v", rows=repetitions).select("run", "graph_id", "u", "v", "grp")
 
 
 def edge_balanced_partitions(spark: SparkSession, root: str, colors: int = 4) -> DataFrame:
@@ -165,11 +167,11 @@ def triangles_per_partition(spark: SparkSession, root: str, colors: int = 4,
     t = open_tables(spark, root)
     trials = _bucket_trials(spark, colors, repetitions, seed)
     oriented = orient(table_edges(t))
-    bucketed = bucket_edges(by_tail(oriented), trials).select("graph_id", "run", "grp", "x", "y")
+    bucketed = bucket_edges(by_tail(oriented), trials, rows=repetitions).select("graph_id", "run", "grp", "x", "y")
     sizes = bucketed.groupBy("graph_id", "run", "grp").agg(F.count(F.lit(1)).alias("edges"))
     counts = count_in_groups(oriented, bucketed, group_keys=["run", "grp"])
     present = oriented.edges.select("graph_id").distinct()
-    grid = present.crossJoin(small_side(trials.select("run"))).crossJoin(
+    grid = present.crossJoin(small_side(trials.select("run"), repetitions)).crossJoin(
         spark.range(colors).select(F.col("id").cast("int").alias("grp"))
     )
     keys = ["graph_id", "run", "grp"]
@@ -183,7 +185,7 @@ def approx_triangles_partitions(spark: SparkSession, root: str, colors: int = 4,
     check_params(colors, repetitions, coloring=False)
     t = open_tables(spark, root)
     trials = _bucket_trials(spark, colors, repetitions, seed)
-    est = estimate_by_buckets(orient(table_edges(t)), t.graph_ids(TABLE), trials)
+    est = estimate_by_buckets(orient(table_edges(t)), t.graph_ids(TABLE), trials, trial_rows=repetitions)
     return est.select("graph_id", "run", "estimate")
 
 
@@ -201,7 +203,7 @@ def scaled_group_sum(spark: SparkSession, root: str, colors: int = 4,
     )
     trials = _bucket_trials(spark, colors, repetitions, seed)
     graphs = open_tables(spark, root).graph_ids(TABLE)
-    est = scale_up(graphs, trials, kept, ["graph_id"], ["run"])
+    est = scale_up(graphs, trials, kept, ["graph_id"], ["run"], rows=repetitions)
     return zero_fill(est, "groups_with_triangles").select(
         "graph_id", "run", "groups_with_triangles", "triangles_kept", "estimate"
     )
@@ -220,11 +222,11 @@ def repeated_trials(spark: SparkSession, root: str, colors: int = 4, repetitions
     oriented = orient(table_edges(t))
     graphs = t.graph_ids(TABLE)
     color_trials = trial_params(spark, repetitions, seed).withColumn("colors", F.lit(colors))
-    by_colors = estimate_by_colors(oriented, graphs, color_trials).select(
+    by_colors = estimate_by_colors(oriented, graphs, color_trials, trial_rows=repetitions).select(
         "graph_id", F.lit(NODE_COLORS).alias("method"), "run", "a", "b", "triangles_kept", "estimate"
     )
     by_buckets = estimate_by_buckets(
-        oriented, graphs, _bucket_trials(spark, colors, repetitions, seed)
+        oriented, graphs, _bucket_trials(spark, colors, repetitions, seed), trial_rows=repetitions
     ).select(
         "graph_id", F.lit(PARTITIONS).alias("method"), "run",
         F.lit(None).cast("bigint").alias("a"), F.lit(None).cast("bigint").alias("b"),
@@ -249,7 +251,7 @@ def approx_triangles_physical_partitions(spark: SparkSession, root: str,
     counts = count_in_groups(oriented, grouped, group_keys=["grp"])
     kept = counts.groupBy("graph_id").agg(F.sum("triangles").alias("triangles_kept"))
     trials = spark.range(1).select(F.lit(colors).alias("colors"))
-    est = scale_up(t.graph_ids(TABLE), trials, kept, ["graph_id"], [])
+    est = scale_up(t.graph_ids(TABLE), trials, kept, ["graph_id"], [], rows=1)
     return est.select("graph_id", F.col("colors").cast("int"), "triangles_kept", "estimate")
 
 
@@ -304,8 +306,13 @@ def estimator_error_report(spark: SparkSession, root: str, repetitions: int = 5,
     runs = trial_params(spark, repetitions, seed).withColumn("seed", F.lit(seed).cast("bigint"))
     trials = runs.crossJoin(spark.createDataFrame([(c,) for c in ERROR_COLORS], "colors int"))
     keys = ["colors", "run"]
-    by_colors = estimate_by_colors(oriented, graphs, trials, keys).withColumn("method", F.lit(NODE_COLORS))
-    by_buckets = estimate_by_buckets(oriented, graphs, trials, keys).withColumn("method", F.lit(PARTITIONS))
+    rows = repetitions * len(ERROR_COLORS)
+    by_colors = estimate_by_colors(oriented, graphs, trials, keys, trial_rows=rows).withColumn(
+        "method", F.lit(NODE_COLORS)
+    )
+    by_buckets = estimate_by_buckets(oriented, graphs, trials, keys, trial_rows=rows).withColumn(
+        "method", F.lit(PARTITIONS)
+    )
     est = by_colors.unionByName(by_buckets).groupBy("graph_id", "method", "colors").agg(
         median("estimate").alias("median_estimate")
     )
