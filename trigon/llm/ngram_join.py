@@ -68,11 +68,28 @@ def _set_rows(size: int, percent: int, share: float):
     return rows
 
 
+PARITY_WORDS = 8
+_PARITIES = [f"parity_{i}" for i in range(PARITY_WORDS)]
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of 512 classes of shingles: whether the set holds an odd number of them, as eight 64-bit words.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    odd = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _shingle_rows(size: int):
+    names = ["set_key", "shingles", *_PARITIES]
+
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for s in _sets(batch["text"], size)]
-            yield pa.RecordBatch.from_arrays([batch["set_key"], pa.array(sets, pa.list_(pa.int64()))], ["set_key", "shingles"])
+            sets = list(_sets(batch["text"], size))
+            odd = np.array([parities(s) for s in sets], np.int64).reshape(-1, PARITY_WORDS)
+            shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["set_key"], shingles, *map(pa.array, odd.T.copy())], names)
 
     return rows
 
@@ -83,7 +100,7 @@ def _repeated(shingles: DataFrame) -> DataFrame:
 
 
 def _possible(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
-    """``set_key`` and ``shingles`` of the different sets that pass the first look."""
+    """``set_key``, ``shingles`` and parities of the different sets that pass the first look."""
     small = sets.where("needed > 0 AND small IS NOT NULL").select("set_key", "needed", F.explode("small").alias("shingle"))
     elsewhere = small.join(_repeated(small).select("shingle"), "shingle").groupBy("set_key").agg(
         F.count_distinct("shingle").alias("found"), F.first("needed").alias("needed")
@@ -92,7 +109,8 @@ def _possible(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     first = sets.groupBy("set_key").agg(F.min(F.struct("text_key", "doc_id")).alias("row"))
     chosen = first.join(passed.distinct(), "set_key").select("set_key", "row.text_key", F.col("row.doc_id").alias("id"))
     texts = docs.select("doc_id", text_key().alias("text_key"), "text").join(chosen, "text_key").where(F.col("doc_id").eqNullSafe(F.col("id")))
-    return texts.select("set_key", "text").dropDuplicates(["set_key"]).mapInArrow(_shingle_rows(size), "set_key long, shingles array<long>")
+    schema = ", ".join(["set_key long, shingles array<long>", *(f"{name} long" for name in _PARITIES)])
+    return texts.select("set_key", "text").dropDuplicates(["set_key"]).mapInArrow(_shingle_rows(size), schema)
 
 
 def _grouped(possible: DataFrame, percent: int) -> DataFrame:
@@ -134,6 +152,12 @@ def _can_link(percent: int) -> Column:
     return ratio & (differ * (100 + percent) <= joint * (100 - percent))
 
 
+def _parities_allow(percent: int) -> Column:
+    """Whether the parities of two sets leave room for a link; see ``_can_link``."""
+    differ = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _PARITIES)
+    return differ * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+
+
 def _verified(pairs: DataFrame, possible: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
 
@@ -171,9 +195,12 @@ def similar_sets(possible: DataFrame, percent: int) -> DataFrame:
     apart = members.select("set_key", "size", "alone", "label", *_meeting_places(percent)).withColumn("band", F.explode("bands")).drop("bands")
     apart = stored(apart, "meetings")
     mixed = apart.groupBy("shingle", "band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_places = apart.join(mixed.select("shingle", "band"), ["shingle", "band"])
-    others = open_places.select("shingle", "band", *[F.col(c).alias(f"other_{c}") for c in ("set_key", "size", "alone", "label")])
-    rest = open_places.join(others, ["shingle", "band"]).where((F.col("label") < F.col("other_label")) & _can_link(percent))
+    open_places = apart.join(mixed.select("shingle", "band"), ["shingle", "band"]).join(possible.select("set_key", *_PARITIES), "set_key")
+    open_places = stored(open_places, "meetings")
+    known = ["set_key", "size", "alone", "label", *_PARITIES]
+    others = open_places.select("shingle", "band", *[F.col(c).alias(f"other_{c}") for c in known])
+    close = _can_link(percent) & _parities_allow(percent)
+    rest = open_places.join(others, ["shingle", "band"]).where((F.col("label") < F.col("other_label")) & close)
     rest = rest.select(F.col("set_key").alias("a"), F.col("other_set_key").alias("b")).distinct()
     more = stored(_verified(rest, possible, percent), "links")
     return labels if more.isEmpty() else components(links.union(more))
