@@ -112,9 +112,10 @@ def _fit_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_quality(docs: DataFrame, marks: DataFrame, rows: int = SAMPLE_ROWS // 2) -> FactorisationMachine:
-    """Fits the machine on at most ``rows`` labelled documents, in one task. Without any, every score is one half."""
+    """Fits the machine on at most ``rows`` labelled documents, in one task. Without any, every score is close to one half."""
     sample = training_sample(docs, marks, "quality", rows)
-    return pickle.loads(sample.coalesce(1).mapInArrow(_fit_rows, "model binary").collect()[0].model)
+    fitted = sample.coalesce(1).mapInArrow(_fit_rows, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else FactorisationMachine(FEATURES)
 
 
 def _scored(machine: FactorisationMachine):

@@ -116,7 +116,8 @@ def _fit_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_toxicity(docs: DataFrame, marks: DataFrame, rows: int = SAMPLE_ROWS) -> dict:
     """Learns the lexicon and its calibration from at most ``rows`` labelled documents, in one task."""
     sample = training_sample(docs, marks, "toxic", rows)
-    return json.loads(sample.coalesce(1).mapInArrow(_fit_rows, "model string").collect()[0].model)
+    fitted = sample.coalesce(1).mapInArrow(_fit_rows, "model string").collect()
+    return json.loads(fitted[0].model) if fitted else {"terms": {}, "weights": [0.0, 0.0, 0.0]}
 
 
 def _scored(model: dict):
