@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from trigon import session
-from trigon.operators.edges import bad_lines, canonical_edges
+from trigon.operators.edges import bad_lines, canonical_edges, parse_edges
 from trigon.operators.estimate import estimate_by_buckets, estimate_by_colors
-from trigon.operators.sampling import small_side, trial_params
+from trigon.operators.sampling import bucket_edges, trial_blocks, trial_params
 from trigon.operators.triangles import count_in_groups, orient
 from trigon.plans import edge_jobs, estimator_jobs, ingest, reports, triangle_jobs
-from trigon.plans.ingest import merge_into_edge_table, read_edge_table
+from trigon.plans.ingest import SEEN_EDGES, merge_into_edge_table, read_edge_table
+from trigon.plans.reports import SWEEP_GRID, sweep_trials
+from trigon.sources.snapshots import read_snapshot, write_snapshot
 from trigon.sources.tables import tables
+from trigon.streaming.sinks import read_batches, write_batch
 
 
 def co_purchase(spark, folder):
@@ -36,7 +39,7 @@ def test_seeded_estimates_on_co_purchase_graph(spark, sf_mid):
     buckets = spark.range(5).select(F.col("id").cast("int").alias("run"), F.lit(4).alias("colors"),
                                     F.lit(42).cast("bigint").alias("seed"))
     got = [r.estimate for r in estimate_by_buckets(oriented, graphs, buckets).orderBy("run").collect()]
-    assert got == [416448, 415968, 411600, 411024, 413968]
+    assert got == [413536, 414256, 414400, 413232, 414400]
 
 
 def test_partition_estimates_within_bounds(spark, sf_mid):
@@ -101,7 +104,7 @@ def test_merge_in_batches_is_order_free_and_idempotent(spark, sf_small):
     merge_into_edge_table(spark, older, f"{out}/edges", f"{out}/q2")
     again = merge_into_edge_table(spark, older, f"{out}/edges", f"{out}/q3")
     assert sorted(again.collect()) == whole
-    assert sorted(read_edge_table(spark, f"{out}/edges").collect()) == whole
+    assert sorted(read_edge_table(spark, f"{out}/edges", SEEN_EDGES).collect()) == whole
 
 
 def test_text_round_trip(spark, sf_small):
@@ -167,7 +170,7 @@ def test_odd_tables(spark, data_root, folder):
         assert count == brute
 
 
-def test_large_trial_tables_take_the_shuffled_path(spark, sf_small):
+def test_large_trial_tables_are_crossed_in_blocks(spark, sf_small):
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
 
@@ -175,11 +178,11 @@ def test_large_trial_tables_take_the_shuffled_path(spark, sf_small):
     trials = estimator_jobs.grid_trials(tables(spark, sf_small).trial_grid())
     spark.conf.set(session.MAX_BROADCAST_TRIALS_CONF, "1")
     try:
-        assert small_side(trials) is trials
-        shuffled = rows(estimator_jobs.approx_triangles_node_colors_explicit(spark, sf_small))
+        assert len(trial_blocks(trials)) > 1
+        in_blocks = rows(estimator_jobs.approx_triangles_node_colors_explicit(spark, sf_small))
     finally:
         spark.conf.unset(session.MAX_BROADCAST_TRIALS_CONF)
-    assert shuffled == broadcast
+    assert in_blocks == broadcast
 
 
 def test_trials_expand_after_the_only_shuffle_of_the_edges(spark, sf_small):
@@ -193,3 +196,46 @@ def test_trials_expand_after_the_only_shuffle_of_the_edges(spark, sf_small):
     for i in aggregates:
         below = [ln for ln in plan[i + 1:] if "Exchange" in ln or "BroadcastNestedLoopJoin" in ln]
         assert below and "BroadcastNestedLoopJoin" in below[0]
+
+
+def test_each_sweep_setting_has_its_own_colourings(spark):
+    trials = sweep_trials(spark, SWEEP_GRID, 42)
+    assert trials.select("a", "b").distinct().count() == sum(r for _, r in SWEEP_GRID) == 16
+
+
+def test_an_edge_of_two_graphs_gets_independent_buckets(spark):
+    edges = spark.range(200).selectExpr("id % 2 AS graph_id", "id div 2 AS x", "id div 2 + 1 AS y")
+    trial = spark.sql("SELECT 0 AS run, 7L AS seed, 64 AS colors")
+    per_edge = bucket_edges(edges, trial).groupBy("x").agg(F.count_distinct("grp").alias("n"))
+    assert per_edge.where("n = 2").count() > 80
+
+
+def test_long_runs_of_digit_groups_parse(spark):
+    zeros, big = "0" + "_0" * 9000, "1" + "_1" * 9000
+    lines = spark.createDataFrame([(f"{zeros},5",), (f"{big},5",)], "value string")
+    assert [tuple(r) for r in parse_edges(lines).select("src", "dst").collect()] == [(0, 5)]
+
+
+def test_a_rerun_without_rows_replaces_the_table(spark, tmp_path):
+    table, schema = str(tmp_path / "edges"), "u BIGINT, graph_id BIGINT"
+    rows = spark.createDataFrame([(1, 2)], schema)
+    write_snapshot(rows, table, ["graph_id"])
+    write_snapshot(rows.where("u > 1"), table, ["graph_id"])
+    assert read_snapshot(spark, table, schema=schema).count() == 0
+
+
+def test_a_merge_of_only_null_ends_is_quarantined_and_adds_up(spark, tmp_path):
+    rows = spark.createDataFrame([(1, None, 5, None)], "graph_id long, src long, dst long, seen_at timestamp")
+    table, quarantine = str(tmp_path / "edges"), str(tmp_path / "quarantine")
+    for _ in range(2):
+        assert merge_into_edge_table(spark, rows, table, quarantine).count() == 0
+    assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_half_written_attempts_are_passed_over(spark, tmp_path):
+    table = str(tmp_path / "batches")
+    write_batch(spark.range(5), table, 0)
+    (half,) = (tmp_path / "batches" / "batch=000000000000").iterdir()
+    (half / "_SUCCESS").unlink()  # as if the job had died before its commit
+    write_batch(spark.range(20), table, 0)
+    assert read_batches(spark, table, "id BIGINT").count() == 20

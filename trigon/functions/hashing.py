@@ -50,9 +50,14 @@ def draw_b(seed, run) -> Column:
     return F.pmod(seeded_hash(seed, run, 2), F.lit(PRIME)).cast("bigint")
 
 
-def edge_bucket(seed, run, u, v, buckets) -> Column:
-    """Bucket of canonical edge ``(u, v)`` in run ``run``: 0..buckets-1."""
-    return F.pmod(seeded_hash(seed, run, u, v), _col(buckets).cast("bigint")).cast("int")
+def edge_bucket(seed, run, graph, u, v, buckets) -> Column:
+    """Bucket of canonical edge ``(u, v)`` of a graph in run ``run``: 0..buckets-1.
+
+    ``graph`` lists the graph's key columns; an edge found in two graphs gets
+    independent buckets. Never null, so no null checks reach later joins.
+    """
+    drawn = F.pmod(seeded_hash(seed, run, *graph, u, v), _col(buckets).cast("bigint")).cast("int")
+    return F.coalesce(drawn, F.lit(0))
 
 
 def residue(x) -> Column:

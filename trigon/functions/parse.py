@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 # White space accepted around numbers: space, tab, LF, VT, FF, CR.
 WHITE = r"[ \t\n\x0B\f\r]"
-# A number: optional sign, digits with single inner underscores.
-NUMBER = r"([+-]?[0-9]+(?:_[0-9]+)*)"
+# A number: optional sign, digits with single inner underscores. The possessive
+# quantifiers keep the matcher's stack flat however many digit groups there are.
+NUMBER = r"([+-]?[0-9]++(?:_[0-9]++)*+)"
 # One field: white space, number, white space.
 FIELD_PATTERN = r"\A" + WHITE + "*" + NUMBER + WHITE + r"*\z"
 BLANK_PATTERN = r"\A" + WHITE + r"*\z"
@@ -60,11 +61,6 @@ def line_numbers(value: Column, extra_fields: str = "error") -> tuple[Column, Co
     return F.regexp_extract(value, pattern, 1), F.regexp_extract(value, pattern, 2)
 
 
-def field_value(field: Column) -> Column:
-    """The field's 64-bit value, or null when malformed or out of range."""
-    return _to_long(F.regexp_extract(field, FIELD_PATTERN, 1))
-
-
 def _field_is_number(field: Column) -> Column:
     return F.coalesce(field, F.lit("")).rlike(FIELD_PATTERN)
 

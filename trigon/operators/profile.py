@@ -22,14 +22,19 @@ def degree_distribution(edges: DataFrame, keys: Sequence[str] = ("graph_id",)) -
 def top_degrees(vertex_degrees: DataFrame, k: int, keys: Sequence[str] = ("graph_id",)) -> DataFrame:
     """The ``k`` vertices of highest degree per graph, ties to the smaller id, with ``rank``.
 
-    ``row_number() <= k`` lets Spark keep only ``k`` rows per graph inside
-    each partition before the shuffle (a window group limit), so one large
-    graph never lands whole in one task.
+    Each graph's vertices are first ranked in many even slices. Only the ``k``
+    best of each slice are ranked again, so one large graph never lands whole
+    in one task.
     """
     if not isinstance(k, int) or k < 1:
         raise ValueError(f"k must be an integer >= 1, got {k!r}")
     keys = list(keys)
-    order = Window.partitionBy(*keys).orderBy(F.col("degree").desc(), F.col("vertex"))
+    best_first = [F.col("degree").desc(), F.col("vertex")]
+    slices = int(vertex_degrees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_slice = Window.partitionBy(*keys, F.pmod(F.xxhash64("vertex"), F.lit(slices))).orderBy(*best_first)
+    columns = vertex_degrees.columns
+    vertex_degrees = vertex_degrees.withColumn("_rank", F.row_number().over(in_slice)).where(F.col("_rank") <= k).select(*columns)
+    order = Window.partitionBy(*keys).orderBy(*best_first)
     return vertex_degrees.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 

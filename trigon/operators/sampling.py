@@ -3,14 +3,15 @@
 A *trial table* holds one row per repetition to run, keyed by trial columns
 (``run``, ``coloring_id``, ``config_id`` ...) and carrying ``colors`` plus
 either the colour coefficients ``a, b`` or the bucket ``seed``. Its size is
-the number of requested repetitions, never the data, so it is broadcast
-(after a row-count check) and crossed with the edges: every edge meets every
-trial in one pass.
+the number of requested repetitions, never the data, so it is broadcast in
+blocks of a bounded size and crossed with the edges: every edge meets every
+trial.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
@@ -45,33 +46,27 @@ def trial_params(spark: SparkSession, repetitions: int, seed: int) -> DataFrame:
 
 
 def checked_rows(table: DataFrame, rows: int | None = None) -> int:
-    """``rows`` when the caller knows the count from its parameters, else a bounded count.
-
-    The count stops at the session's broadcast bound plus one, so checking a
-    table that turns out large costs no more than reading that many rows.
-    """
-    if rows is not None:
-        return rows
-    bound = session.max_broadcast_trials(table.sparkSession)
-    return table.limit(bound + 1).count()
+    """``rows`` when the caller knows the count from its parameters, else a count."""
+    return table.count() if rows is None else rows
 
 
-def small_side(table: DataFrame, rows: int | None = None) -> DataFrame:
-    """``table`` with a broadcast hint when its row count is within the session's bound.
+def trial_blocks(trials: DataFrame, rows: int | None = None) -> list[DataFrame]:
+    """``trials`` in blocks of about the session's broadcast bound, each marked for broadcast.
 
-    Trial tables built from parameters pass their known ``rows``; tables
-    read from data (colourings, requested settings) are counted. A larger
-    table is left to Spark's own join choice, which shuffles instead of
-    copying it to every executor.
+    Trial tables built from parameters pass their known ``rows``; tables read
+    from data (colourings, requested settings) are counted.
     """
-    if checked_rows(table, rows) <= session.max_broadcast_trials(table.sparkSession):
-        return F.broadcast(table)
-    return table
+    bound = session.max_broadcast_trials(trials.sparkSession)
+    blocks = max(1, -(-checked_rows(trials, rows) // bound))
+    if blocks == 1:
+        return [F.broadcast(trials)]
+    block = F.pmod(F.xxhash64(*trials.columns), F.lit(blocks))
+    return [F.broadcast(trials.where(block == i)) for i in range(blocks)]
 
 
-def with_trials(edges: DataFrame, trials: DataFrame, rows: int | None = None) -> DataFrame:
-    """Every edge once per trial: a cross join with the (checked, broadcast) trial table."""
-    return edges.crossJoin(small_side(trials, rows))
+def with_trials(rows_of: DataFrame, trials: DataFrame, rows: int | None = None) -> DataFrame:
+    """Every row once per trial: a cross join with each broadcast block of trials."""
+    return reduce(DataFrame.unionAll, [rows_of.crossJoin(block) for block in trial_blocks(trials, rows)])
 
 
 def color_edges(edges: DataFrame, trials: DataFrame, x: str = "x", y: str = "y",
@@ -83,25 +78,24 @@ def color_edges(edges: DataFrame, trials: DataFrame, x: str = "x", y: str = "y",
     """
     cx = color(F.col(x), F.col("colors"), F.col("a"), F.col("b"))
     cy = color(F.col(y), F.col("colors"), F.col("a"), F.col("b"))
-    return (
-        edges.join(small_side(trials, rows), cx == cy, "inner")
-        .withColumn("grp", color(F.col(x), F.col("colors"), F.col("a"), F.col("b")))
-    )
+    kept = [edges.join(block, cx == cy, "inner") for block in trial_blocks(trials, rows)]
+    return reduce(DataFrame.unionAll, kept).withColumn("grp", F.coalesce(cx, F.lit(0)))
 
 
 def bucket_edges(edges: DataFrame, trials: DataFrame, x: str = "x", y: str = "y",
-                 run: str = "run", rows: int | None = None) -> DataFrame:
+                 run: str = "run", rows: int | None = None,
+                 keys: Sequence[str] = ("graph_id",)) -> DataFrame:
     """Every edge once per trial, with ``grp`` a uniform random bucket in ``0..colors-1``.
 
     ``trials`` carries ``seed`` and ``colors``. The bucket hashes the seed,
-    the run and the canonical endpoints, so it does not depend on the
+    the run, the graph and the canonical endpoints, so it does not depend on the
     orientation, the input order or the partitioning, and two edges sharing
     a vertex get independent buckets.
     """
     u = F.least(F.col(x), F.col(y))
     v = F.greatest(F.col(x), F.col(y))
     return with_trials(edges, trials, rows).withColumn(
-        "grp", edge_bucket(F.col("seed"), F.col(run), u, v, F.col("colors"))
+        "grp", edge_bucket(F.col("seed"), F.col(run), [F.col(k) for k in keys], u, v, F.col("colors"))
     )
 
 

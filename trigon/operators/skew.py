@@ -7,9 +7,9 @@ another column; on the side that holds one row per vertex, that row is
 repeated once per salt. The join runs on ``(keys, vertex, salt)`` and every
 task sees at most about ``hot_degree`` rows of any vertex.
 
-The hot table is bounded by construction: it keeps at most ``max_hot``
-vertices (a top-k), so broadcasting it is safe at any data size. A vertex
-beyond the top-k has degree at most ``2m / max_hot``.
+The hot table is bounded by construction: a vertex is hot only from degree
+``2m / max_hot`` on, and degrees add up to ``2m``, so at most ``max_hot``
+vertices are. Broadcasting them is safe at any data size.
 """
 
 from __future__ import annotations
@@ -19,25 +19,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_SALTS = 4096
-"""Cap on the salts of one vertex; it only limits how finely a hub is split."""
-
 SALT = "_salt"
 SALTS = "_salts"
 
 
 def hot_vertices(degrees: DataFrame, keys: Sequence[str], hot_degree: int,
                  max_hot: int) -> DataFrame:
-    """``[*keys, vertex, _salts]`` for the vertices with degree >= ``hot_degree``.
-
-    At most ``max_hot`` rows: the vertices of highest degree win.
-    """
+    """``[*keys, vertex, _salts]`` for the vertices of at least ``hot_degree`` and ``2m / max_hot``."""
     keys = list(keys)
-    salts = F.least(F.lit(MAX_SALTS), F.ceil(F.col("degree") / F.lit(hot_degree))).cast("int")
+    total = degrees.agg((F.sum("degree") / max_hot).alias("_least"))
+    salts = F.ceil(F.col("degree") / F.greatest(F.lit(hot_degree), "_least")).cast("int")
     return (
         degrees.where(F.col("degree") >= hot_degree)
-        .orderBy(F.col("degree").desc(), *[F.col(k) for k in keys], F.col("vertex"))
-        .limit(max_hot)
+        .crossJoin(F.broadcast(total))
+        .where(F.col("degree") >= F.col("_least"))
         .select(*keys, "vertex", salts.alias(SALTS))
     )
 

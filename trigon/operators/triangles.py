@@ -71,6 +71,7 @@ def orient(edges: DataFrame, keys: Sequence[str] = ("graph_id",),
         *keys,
         F.when(u_first, u).otherwise(v).alias("x"),
         F.when(u_first, v).otherwise(u).alias("y"),
+        F.when(u_first, d_v).otherwise(d_u).alias("y_degree"),
         *extra,
     )
     return Oriented(edges, session.materialize(oriented), deg, hot, keys)
@@ -100,18 +101,23 @@ def by_tail(oriented: Oriented) -> DataFrame:
 def _closing_arrays(oriented: Oriented, edges: DataFrame, group_keys: Sequence[str]) -> DataFrame:
     """Oriented edges ``[*keys, *group_keys, x, y, nx, ny]`` with out-neighbour arrays.
 
-    Only edges whose ``x`` has two out-neighbours and whose ``y`` has one can
-    close a triangle; the inner joins drop the rest early.
+    Out-neighbours are sorted like the orientation, by (degree, id). A triangle
+    through ``x -> y`` closes at a later one, so ``nx`` holds only those after
+    ``y``, and the last edge of each ``x`` is not sent at all.
     """
     keys = list(oriented.keys)
     gkeys = keys + list(group_keys)
     edges = edges.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    out = edges.groupBy(*gkeys, "x").agg(F.collect_list("y").alias("_out"))
+    ranked = F.sort_array(F.collect_list(F.struct("y_degree", "y")))
+    out = edges.groupBy(*gkeys, "x").agg(ranked.alias("_ranked")).select(*gkeys, "x", F.col("_ranked.y").alias("_out"))
     head = out.select(*gkeys, F.col("x").alias("y"), F.col("_out").alias("ny"))
     # Exploding each tail's array gives back its edges with N+(x) attached,
     # so no join on x is needed; only tails with two out-edges can close.
-    tails = out.where(F.size("_out") >= 2).select(
-        *gkeys, "x", F.col("_out").alias("nx"), F.explode("_out").alias("y")
+    tails = (
+        out.where(F.size("_out") >= 2)
+        .select(*gkeys, "x", "_out", F.posexplode("_out").alias("_at", "y"))
+        .where(F.col("_at") < F.size("_out") - 1)
+        .select(*gkeys, "x", F.expr("slice(_out, _at + 2, size(_out) - _at - 1)").alias("nx"), "y")
     )
     return salted_join(tails, head, oriented.hot, keys, "y", spread=["x"], extra_keys=group_keys)
 
@@ -193,15 +199,6 @@ def triangles_per_edge(edges: DataFrame, keys: Sequence[str] = ("graph_id",)) ->
     )
 
 
-def with_zero(groups: DataFrame, counts: DataFrame, keys: Sequence[str],
-              name: str = "triangles") -> DataFrame:
-    """``groups`` left-joined to ``counts`` on ``keys``, missing counts as 0."""
-    keys = list(keys)
-    return groups.join(counts, keys, "left").withColumn(
-        name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")
-    )
-
-
 def ordered_wedges(edges: DataFrame, keys: Sequence[str] = ("graph_id",),
                    spark: SparkSession | None = None) -> DataFrame:
     """``[*keys, u, v, w]``: every path ``u - v - w`` with ``u < v < w``.

@@ -26,8 +26,8 @@ from trigon.operators.sampling import (
     check_params,
     color_edges,
     checked_rows,
-    small_side,
     trial_params,
+    with_trials,
 )
 from trigon.operators.triangles import by_tail, count_in_groups, orient
 from trigon.operators.validation import (
@@ -55,7 +55,7 @@ def vertex_color(spark: SparkSession, root: str) -> DataFrame:
     """Colour of every table-graph vertex under every valid explicit colouring."""
     t = open_tables(spark, root)
     colorings = valid_colorings(t.colorings())
-    verts = _vertices(table_edges(t)).crossJoin(small_side(colorings))
+    verts = _vertices(table_edges(t)).transform(with_trials, colorings)
     return verts.select(
         "coloring_id", "graph_id", "vertex",
         color(F.col("vertex"), F.col("colors"), F.col("a"), F.col("b")).alias("color"),
@@ -75,7 +75,7 @@ def triangles_per_color(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     colorings = valid_colorings(t.colorings())
     oriented = orient(table_edges(t))
-    mono = color_edges(by_tail(oriented), colorings).select("graph_id", "coloring_id", "grp", "x", "y")
+    mono = color_edges(by_tail(oriented), colorings).select("graph_id", "coloring_id", "grp", "x", "y", "y_degree")
     groups = mono.select("graph_id", "coloring_id", "grp").distinct()
     counts = count_in_groups(oriented, mono, group_keys=["coloring_id", "grp"])
     joined = groups.join(counts, ["graph_id", "coloring_id", "grp"], "left")
@@ -118,7 +118,7 @@ def color_class_sizes(spark: SparkSession, root: str) -> DataFrame:
     edges = table_edges(t)
     keys = ["coloring_id", "graph_id", "color"]
     rows = checked_rows(colorings)
-    verts = _vertices(edges).crossJoin(small_side(colorings, rows)).select(
+    verts = _vertices(edges).transform(with_trials, colorings, rows).select(
         "coloring_id", "graph_id",
         color(F.col("vertex"), F.col("colors"), F.col("a"), F.col("b")).alias("color"),
     ).groupBy(*keys).agg(F.count(F.lit(1)).alias("vertices"))
@@ -167,11 +167,11 @@ def triangles_per_partition(spark: SparkSession, root: str, colors: int = 4,
     t = open_tables(spark, root)
     trials = _bucket_trials(spark, colors, repetitions, seed)
     oriented = orient(table_edges(t))
-    bucketed = bucket_edges(by_tail(oriented), trials, rows=repetitions).select("graph_id", "run", "grp", "x", "y")
+    bucketed = bucket_edges(by_tail(oriented), trials, rows=repetitions).select("graph_id", "run", "grp", "x", "y", "y_degree")
     sizes = bucketed.groupBy("graph_id", "run", "grp").agg(F.count(F.lit(1)).alias("edges"))
     counts = count_in_groups(oriented, bucketed, group_keys=["run", "grp"])
     present = oriented.edges.select("graph_id").distinct()
-    grid = present.crossJoin(small_side(trials.select("run"), repetitions)).crossJoin(
+    grid = present.transform(with_trials, trials.select("run"), repetitions).crossJoin(
         spark.range(colors).select(F.col("id").cast("int").alias("grp"))
     )
     keys = ["graph_id", "run", "grp"]
@@ -245,9 +245,8 @@ def approx_triangles_physical_partitions(spark: SparkSession, root: str,
     check_params(colors, coloring=False)
     t = open_tables(spark, root)
     oriented = orient(table_edges(t))
-    grouped = balanced_partitions(
-        oriented.edges.select("graph_id", F.col("x").alias("u"), F.col("y").alias("v")), colors
-    ).select("graph_id", "grp", F.col("u").alias("x"), F.col("v").alias("y"))
+    ends = [F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v")]
+    grouped = balanced_partitions(oriented.edges.select("graph_id", *ends, "x", "y", "y_degree"), colors)
     counts = count_in_groups(oriented, grouped, group_keys=["grp"])
     kept = counts.groupBy("graph_id").agg(F.sum("triangles").alias("triangles_kept"))
     trials = spark.range(1).select(F.lit(colors).alias("colors"))

@@ -18,6 +18,8 @@ from trigon.sources.tables import TABLE, TEXT
 from trigon.sources.text import edge_text, read_lines, write_lines
 
 EDGE_KEY = ["graph_id", "u", "v"]
+EDGES = "u BIGINT, v BIGINT, graph_id BIGINT"
+SEEN_EDGES = "u BIGINT, v BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP, graph_id BIGINT"
 
 
 def edge_text_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -33,12 +35,12 @@ def edge_text_ingest(spark: SparkSession, root: str, out: str | None = None) ->
                    f"{out}/quarantine")
     edges = canonical_edges(parse_edges(lines.select("graph_id", "value")))
     write_snapshot(edges, f"{out}/edges", partition_by=["graph_id"])
-    return read_edge_table(spark, f"{out}/edges")
+    return read_edge_table(spark, f"{out}/edges", EDGES)
 
 
-def read_edge_table(spark: SparkSession, table: str) -> DataFrame:
-    """The newest snapshot of an edge table, ``graph_id`` as bigint."""
-    df = read_snapshot(spark, table)
+def read_edge_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest snapshot of an edge table, key columns first."""
+    df = read_snapshot(spark, table, schema=schema)
     rest = [c for c in df.columns if c not in EDGE_KEY]
     return df.select(F.col("graph_id").cast("bigint"), "u", "v", *rest)
 
@@ -63,13 +65,17 @@ def merge_edge_rows(existing: DataFrame | None, rows: DataFrame) -> DataFrame:
 
 def merge_into_edge_table(spark: SparkSession, rows: DataFrame, table: str,
                           quarantine: str) -> DataFrame:
-    """Quarantines rows with a null endpoint, upserts the rest, publishes a snapshot."""
+    """Quarantines rows with a null endpoint, upserts the rest, publishes a snapshot.
+
+    Each call adds a folder under ``quarantine``; reading that whole folder
+    gives the quarantined rows of all calls.
+    """
     null_end = F.col("src").isNull() | F.col("dst").isNull()
     write_snapshot(rows.where(null_end), quarantine)
-    existing = read_edge_table(spark, table) if has_snapshot(spark, table) else None
+    existing = read_edge_table(spark, table, SEEN_EDGES) if has_snapshot(spark, table) else None
     merged = merge_edge_rows(existing, rows)
     write_snapshot(merged, table, partition_by=["graph_id"])
-    return read_edge_table(spark, table)
+    return read_edge_table(spark, table, SEEN_EDGES)
 
 
 def edge_table_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

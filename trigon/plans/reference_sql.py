@@ -419,7 +419,8 @@ def _color_runs(edges: str, graphs: str, colors: int, repetitions: int, seed: in
 
 
 def _bucket(u: str, v: str, seed: str, run: str, colors: str) -> str:
-    return f"({_hash(seed, run, u, v)} % {colors})"
+    graph = u.split(".")[0] + ".graph_id"
+    return f"({_hash(seed, run, graph, u, v)} % {colors})"
 
 
 def _bucket_runs(graphs: str, colors: int, runs: str, seed: int, name: str = "bucket_runs") -> str:
@@ -554,7 +555,7 @@ grid_estimates AS (
 ESTIMATOR_SWEEP = f"""WITH {CHECKED},{TEXT_LINES},{TEXT_GRAPHS},
 {_triangles("text_edges")[1:]},
 cells AS (
-  SELECT m.method, s.config, s.colors, s.repetitions, CAST(42 AS BIGINT) AS seed
+  SELECT m.method, s.config, s.colors, s.repetitions, CAST(42 + 1000003 * s.colors + 1009 * s.repetitions AS BIGINT) AS seed
   FROM (VALUES ('node_colors'), ('partitions')) m(method)
   CROSS JOIN (VALUES ('c1r1', 1, 1), ('c2r5', 2, 5), ('c4r5', 4, 5), ('c8r5', 8, 5)) s(config, colors, repetitions)
 ),

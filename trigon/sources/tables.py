@@ -63,12 +63,6 @@ class GraphTables:
         """``graph_id, src, dst, seen_at`` rows of the table graphs."""
         return self.table("edge_pairs").select("graph_id", "src", "dst", "seen_at")
 
-    def table_pairs(self) -> DataFrame:
-        """``graph_id, src, dst`` rows whose graph has source ``table``."""
-        return self.edge_pairs().select("graph_id", "src", "dst").join(
-            self.graph_ids(TABLE), "graph_id", "left_semi"
-        )
-
     def trial_grid(self) -> DataFrame:
         return self.table("trial_grid").select("config_id", "method", "colors", "repetitions", "seed")
 

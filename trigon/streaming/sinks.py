@@ -3,8 +3,7 @@
 A micro-batch may run again after a failure, with the same ``batch_id`` and
 the same rows. Each run writes a new ``batch=<id>/attempt=<stamp>`` folder
 (never overwriting), and readers take one attempt per batch, the earliest.
-Spark publishes a folder's files only when its write job commits, so an
-attempt that died midway is invisible.
+An attempt that died midway lacks Spark's ``_SUCCESS`` file and is passed over.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trigon.sources.snapshots import complete_folders
+
 BATCH = "batch"
 ATTEMPT = "attempt"
 
@@ -27,25 +28,11 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def committed_batches(spark: SparkSession, table: str) -> dict[int, str]:
-    """Batch id -> folder of its earliest published attempt."""
-    root = table.rstrip("/")
-    try:
-        files = spark.read.option("basePath", root).parquet(f"{root}/{BATCH}=*/{ATTEMPT}=*").inputFiles()
-    except Exception as missing:
-        if "PATH_NOT_FOUND" in str(missing) or "UNABLE_TO_INFER_SCHEMA" in str(missing):
-            return {}
-        raise
+    """Batch id -> folder of its earliest complete attempt."""
     chosen: dict[int, str] = {}
-    for f in files:
-        marker = f"/{BATCH}="
-        if marker not in f:
-            continue
-        batch_part = f.split(marker, 1)[1]
-        batch_id = int(batch_part.split("/", 1)[0])
-        attempt = batch_part.split(f"{ATTEMPT}=", 1)[1].split("/", 1)[0]
-        folder = f"{root}/{BATCH}={batch_id:012d}/{ATTEMPT}={attempt}"
-        if batch_id not in chosen or folder < chosen[batch_id]:
-            chosen[batch_id] = folder
+    for folder in complete_folders(spark, f"{table.rstrip('/')}/{BATCH}=*/{ATTEMPT}=*"):
+        batch_id = int(folder.rsplit(f"/{BATCH}=", 1)[1].split("/", 1)[0])
+        chosen.setdefault(batch_id, folder)
     return chosen
 
 
@@ -56,11 +43,3 @@ def read_batches(spark: SparkSession, table: str, schema: str, upto: int | None
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
-
-
-def read_latest_batch(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """Rows of the newest committed batch."""
-    chosen = committed_batches(spark, table)
-    if not chosen:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(chosen[max(chosen)])

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 LINE_SCHEMA = "line_id BIGINT, file_id BIGINT, line_no INT, value STRING"
 PAIR_SCHEMA = "graph_id BIGINT, src BIGINT, dst BIGINT, seen_at TIMESTAMP"
 
+MAX_FILE_AGE = "36500d"
+"""Files count however old their modification time is; Spark's default skips those a week behind the newest."""
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -21,6 +24,7 @@ def landing_stream(spark: SparkSession, path: str, schema: str, files_per_batch:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(path)
     )
 
