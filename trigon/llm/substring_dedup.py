@@ -60,7 +60,7 @@ def _flat(batch: pa.RecordBatch, rows: list[int], values: list[np.ndarray], coun
     lengths = [len(v) for v in values]
     take = pa.array(np.repeat(np.array(rows, np.int64), lengths))
     flat = np.concatenate(values).view(np.int64) if values else np.zeros(0, np.int64)
-    columns = {"doc_id": batch["doc_id"].take(take), "text_key": batch["text_key"].take(take), "hash": pa.array(flat)}
+    columns = {"doc_id": batch["doc_id"].take(take), "text_part": batch["text_part"].take(take), "hash": pa.array(flat)}
     if counts is not None:
         columns["repeats"] = pa.array(np.concatenate(counts) if counts else np.zeros(0, bool))
     return pa.RecordBatch.from_pydict(columns)
@@ -158,6 +158,11 @@ def _order_id(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.lit(_FIRST_ID))
 
 
+def _text_part(text: str) -> Column:
+    """A small hash of the text. It spreads rows that share an id; what texts with the same one find is shared safely."""
+    return F.pmod(text_key(text), F.lit(4096)).cast("int")
+
+
 def remove_repeated_passages(docs: DataFrame, size: int = SIZE, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """Drops every word covered by a ``size``-word window that also starts earlier.
 
@@ -169,24 +174,24 @@ def remove_repeated_passages(docs: DataFrame, size: int = SIZE, anchor_words: in
     space), ``n_words``, ``n_removed`` and ``spans``: the duplicate spans with
     the earlier document of each.
     """
-    texts = docs.select(_order_id().alias("doc_id"), text_key().alias("text_key"), "text")
-    ids = "doc_id long, text_key long, hash long"
+    texts = docs.select(_order_id().alias("doc_id"), _text_part("text").alias("text_part"), "text")
+    ids = "doc_id long, text_part int, hash long"
     anchors = stored(texts.mapInArrow(_anchor_rows(size, anchor_words), ids + ", repeats boolean"), "anchors")
     repeated = anchors.groupBy("hash").agg(F.count("*").alias("n"), F.max("repeats").alias("repeats")).where("n > 1 or repeats")
     of_document = (
-        anchors.join(repeated.select("hash"), "hash").groupBy("doc_id", "text_key").agg(F.collect_set("hash").alias("anchors"))
+        anchors.join(repeated.select("hash"), "hash").groupBy("doc_id", "text_part").agg(F.collect_set("hash").alias("anchors"))
     )
-    around = texts.join(of_document, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "anchors")
+    around = texts.join(of_document, ["doc_id", "text_part"]).select("doc_id", "text_part", "text", "anchors")
     windows = stored(around.mapInArrow(_window_rows(size, anchor_words), ids), "windows")
     index = windows.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
     found = (
         windows.join(index.select("hash", "source"), "hash")
         .where("source < doc_id")
-        .groupBy("doc_id", "text_key")
+        .groupBy("doc_id", "text_part")
         .agg(F.collect_set(F.struct("hash", "source")).alias("found"))
     )
-    rows = packed(docs).select("doc", _order_id("doc.doc_id").alias("id"), text_key("doc.text").alias("key"))
-    joined = rows.join(found, (F.col("id") == found.doc_id) & (F.col("key") == found.text_key), "left").select("doc", "id", "found")
+    rows = packed(docs).select("doc", _order_id("doc.doc_id").alias("id"), _text_part("doc.text").alias("part"))
+    joined = rows.join(found, (F.col("id") == found.doc_id) & (F.col("part") == found.text_part), "left").select("doc", "id", "found")
     spans = "spans array<struct<start: long, end: long, source: long>>"
     schema = extended(joined.select("doc"), f"kept_text string, n_words long, n_removed long, {spans}")
     return joined.mapInArrow(_parsed_rows(size, schema.names), schema)
