@@ -99,9 +99,9 @@ def _repeated(shingles: DataFrame) -> DataFrame:
     return shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
 
 
-def _possible(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+def _possible(docs: DataFrame, hashed: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     """``set_key``, ``shingles`` and parities of the different sets that pass the first look."""
-    small = sets.where("needed > 0 AND small IS NOT NULL").select("set_key", "needed", F.explode("small").alias("shingle"))
+    small = hashed.where("needed > 0 AND small IS NOT NULL").select("set_key", "needed", F.explode("small").alias("shingle"))
     elsewhere = small.join(_repeated(small).select("shingle"), "shingle").groupBy("set_key").agg(
         F.count_distinct("shingle").alias("found"), F.first("needed").alias("needed")
     )
@@ -216,8 +216,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
     schema = "doc_id long, text_key long, set_key long, size long, needed int, small array<long>"
-    sets = stored(rows.mapInArrow(_set_rows(size, percent, max(SMALL_HASHES, 1.25 * (1 - percent / 100))), schema), "sets")
-    labels = similar_sets(stored(_possible(docs, sets, size), "possible"), percent)
+    # The small hashes are cheap to make again and large to keep, so they are not stored.
+    hashed = rows.mapInArrow(_set_rows(size, percent, max(SMALL_HASHES, 1.25 * (1 - percent / 100))), schema)
+    sets = stored(hashed.drop("small"), "sets")
+    labels = similar_sets(stored(_possible(docs, hashed, sets, size), "possible"), percent)
     marked = sets.select("doc_id", "text_key", "size", "set_key").join(labels, F.col("set_key") == F.col("key"), "left")
     marked = marked.withColumn("label", F.coalesce("label", "set_key"))
     smallest = marked.where("label IS NOT NULL").groupBy(F.col("label").alias("of")).agg(F.min("doc_id").alias("smallest"))
