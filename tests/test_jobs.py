@@ -239,3 +239,29 @@ def test_half_written_attempts_are_passed_over(spark, tmp_path):
     (half / "_SUCCESS").unlink()  # as if the job had died before its commit
     write_batch(spark.range(20), table, 0)
     assert read_batches(spark, table, "id BIGINT").count() == 20
+
+
+def test_report_on_any_text_file(spark, tmp_path):
+    path = tmp_path / "graph.csv"
+    path.write_text("1,2\n2,3\n3,1\n1,3\n3,4\n4,1\n4,4\nno edge\n")
+    row = reports.report_on_text(spark, str(path), colors=1, repetitions=2).first()
+    assert (row.edges, row.bad_lines, row.colors, row.repetitions) == (7, 1, 1, 2)
+    assert (row.color_median, row.color_floor_mean, row.partition_estimate) == (2.0, 2, 2)
+    path.write_text("")
+    row = reports.report_on_text(spark, str(path), colors=4).first()
+    assert (row.edges, row.bad_lines, row.color_floor_mean, row.partition_estimate) == (0, 0, 0, 0)
+
+
+def test_estimates_of_a_plain_edge_frame(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3), (None, 1)], "src long, dst long")
+    row = reports.estimate_triangles(edges, colors=1).first()
+    assert (row.graph_id, row.color_median, row.color_floor_mean, row.partition_estimate) == (1, 1.0, 1, 1)
+
+
+def test_settings_that_cannot_run_are_written_with_the_reason(spark, sf_small, tmp_path):
+    skipped = str(tmp_path / "skipped")
+    estimator_jobs.estimator_grid_runs(spark, sf_small, skipped=skipped)
+    checked = estimator_jobs.sweep_grid_validation(spark, sf_small).where("NOT valid")
+    written = read_snapshot(spark, skipped)
+    assert written.where("reason IS NULL").isEmpty()
+    assert sorted(r.config_id for r in written.collect()) == sorted(r.config_id for r in checked.collect())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trigon import session
 from trigon.functions.hashing import color, draw_a, draw_b
 from trigon.operators.edges import degrees
 from trigon.operators.estimate import (
@@ -38,6 +39,7 @@ from trigon.operators.validation import (
     valid_colorings,
 )
 from trigon.plans.common import open_tables, table_edges, zero_fill
+from trigon.sources.snapshots import write_snapshot
 from trigon.sources.tables import TABLE
 
 
@@ -276,9 +278,15 @@ def grid_trials(grid: DataFrame) -> DataFrame:
     )
 
 
-def estimator_grid_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Every valid requested setting run on every table graph, with its run statistics."""
+def estimator_grid_runs(spark: SparkSession, root: str, skipped: str | None = None) -> DataFrame:
+    """Every valid requested setting run on every table graph, with its run statistics.
+
+    Settings that cannot run are written to the table ``skipped`` with the reason.
+    """
     t = open_tables(spark, root)
+    invalid = grid_checks(t.trial_grid()).where("NOT valid")
+    write_snapshot(invalid.select("config_id", "method_norm", "colors", "repetitions", "reason"),
+                   skipped or session.fresh_dir(spark, "skipped_settings"))
     trials = grid_trials(t.trial_grid())
     oriented = orient(table_edges(t))
     graphs = t.graph_ids(TABLE)

@@ -4,7 +4,7 @@ Every job starts its queries with a checkpoint folder under ``out``; stopping
 them at any point and starting them again with the same ``out`` resumes
 from the last committed micro-batch, losing and repeating nothing:
 
-* append-only outputs (edges, quarantines) use Spark's file sink, which
+* append-only outputs (quarantines) use Spark's file sink, which
   records each batch's files in its own log and so is exactly-once;
 * running counts and upserts use ``foreachBatch`` into batch-keyed tables
   (``trigon.streaming.sinks``) that a replayed batch cannot duplicate.
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trigon.functions.hashing import color
 from trigon.operators.edges import with_parse
+from trigon.operators.incremental import closed_by_batch
 from trigon.operators.triangles import count_triangles
 from trigon.streaming.sinks import read_batches, write_batch
 from trigon.streaming.sources import line_stream, pair_stream, use_disk_state
@@ -31,8 +32,11 @@ from trigon.streaming.sources import line_stream, pair_stream, use_disk_state
 AVAILABLE_NOW = {"availableNow": True}
 
 QUARANTINE_COLS = ["graph_id", "file_id", "line_no", "line_id", "value", "reason"]
-EDGE_SCHEMA = "graph_id BIGINT, u BIGINT, v BIGINT"
-COUNT_SCHEMA = "graph_id BIGINT, edges BIGINT, triangles BIGINT, batch BIGINT"
+FIRST_FILE_SCHEMA = (
+    "graph_id BIGINT, u BIGINT, v BIGINT, first STRUCT<undated: BOOLEAN, landed_at: TIMESTAMP, file_id: BIGINT>"
+)
+EDGE_SCHEMA = "graph_id BIGINT, u BIGINT, v BIGINT, batch BIGINT"
+COUNT_SCHEMA = "graph_id BIGINT, edges BIGINT, triangles BIGINT"
 LINE_COUNT_SCHEMA = "graph_id BIGINT, lines BIGINT, edges BIGINT"
 MERGE_SCHEMA = "graph_id BIGINT, u BIGINT, v BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"
 
@@ -67,10 +71,9 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def _tagged_lines(spark: SparkSession, landing: str, files: DataFrame) -> DataFrame:
-    """Landing lines with their text graph's id and parse result (a stream-static join)."""
-    lines = line_stream(spark, landing)
-    return with_parse(lines.join(files.select("file_id", "graph_id"), "file_id"))
+def _parsed_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """Landing lines with their parse result. Each line names its graph, so no catalogue has to know its file first."""
+    return with_parse(line_stream(spark, landing))
 
 
 def _quarantine(parsed: DataFrame, out: str, trigger: dict) -> StreamingQuery:
@@ -78,38 +81,41 @@ def _quarantine(parsed: DataFrame, out: str, trigger: dict) -> StreamingQuery:
     return _file_sink(bad, out, "quarantine", trigger)
 
 
-def _new_pairs(parsed: DataFrame, *extra: str) -> DataFrame:
-    """Each unordered non-loop pair the first time it arrives (state: pairs seen)."""
+def _parsed_pairs(parsed: DataFrame, *extra: str) -> DataFrame:
+    """The unordered pair ``u < v`` of every good line that is no self-loop."""
     good = parsed.where(F.col("reason").isNull() & (F.col("src") != F.col("dst")))
-    pairs = good.select(
-        "graph_id", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"), *extra
-    )
-    return pairs.dropDuplicates(["graph_id", "u", "v"])
+    return good.select("graph_id", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"), *extra)
 
 
-def start_edge_ingest(spark: SparkSession, landing: str, files: DataFrame, out: str,
-                      trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
-    """Loads landing edge lines into ``out/edges`` (``graph_id, u, v, first_file_id``).
+def start_edge_ingest(spark: SparkSession, landing: str, out: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Loads landing edge lines into ``out/first_files``, one row per pair and change.
 
-    ``files`` maps ``file_id`` to ``graph_id`` for the text graphs. A pair is
-    inserted once, tagged with the file it first arrived in; bad lines go to
-    ``out/quarantine`` as they arrive.
+    A streaming aggregate keeps each pair's earliest file by ``(landed_at,
+    file_id)``, so a file that lands late still takes its place. A file
+    without a landing time comes last. Bad lines go to ``out/quarantine`` as
+    they arrive.
     """
     use_disk_state(spark)
-    parsed = _tagged_lines(spark, landing, files)
-    edges = _new_pairs(parsed, F.col("file_id").alias("first_file_id"))
-    return [_quarantine(parsed, out, trigger), _file_sink(edges, out, "edges", trigger)]
+    parsed = _parsed_lines(spark, landing)
+    arrival = F.struct(F.col("landed_at").isNull().alias("undated"), "landed_at", "file_id")
+    first = _parsed_pairs(parsed, "landed_at", "file_id").groupBy("graph_id", "u", "v").agg(F.min(arrival).alias("first"))
+    table = f"{out}/first_files"
+    return [_quarantine(parsed, out, trigger),
+            _batch_sink(first, out, "edges", trigger, "update", lambda df, batch_id: write_batch(df, table, batch_id))]
 
 
 def read_edge_ingest(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/edges").select("graph_id", "u", "v", "first_file_id")
+    """``graph_id, u, v, first_file_id``: every pair once, with the file it first arrived in."""
+    rows = read_batches(spark, f"{out}/first_files", FIRST_FILE_SCHEMA)
+    return rows.groupBy("graph_id", "u", "v").agg(F.min("first").alias("first")).select(
+        "graph_id", "u", "v", F.col("first.file_id").alias("first_file_id")
+    )
 
 
-def start_line_counts(spark: SparkSession, landing: str, files: DataFrame, out: str,
-                      trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+def start_line_counts(spark: SparkSession, landing: str, out: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Keeps running line and parsed-edge counts per text graph in ``out/counts``."""
     use_disk_state(spark)
-    parsed = _tagged_lines(spark, landing, files)
+    parsed = _parsed_lines(spark, landing)
     counts = parsed.groupBy("graph_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("edges"),
@@ -129,53 +135,44 @@ def read_line_counts(spark: SparkSession, out: str, graphs: DataFrame) -> DataFr
     return joined.select("graph_id", lines.alias("lines"), edges.alias("edges"), (lines - edges).alias("bad_lines"))
 
 
-def _recount_handler(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: store the new pairs, then recount the graphs they touch."""
+def _count_handler(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body: stores the new pairs, then counts the triangles that they close."""
     edges_table, counts_table = f"{out}/edge_log", f"{out}/counts"
 
     def handle(new_pairs: DataFrame, batch_id: int) -> None:
-        new_pairs = new_pairs.select("graph_id", "u", "v").persist()
-        write_batch(new_pairs, edges_table, batch_id)
-        touched = new_pairs.select("graph_id").distinct()
-        edges = read_batches(spark, edges_table, EDGE_SCHEMA, upto=batch_id).join(
-            touched, "graph_id", "left_semi"
-        )
-        sizes = edges.groupBy("graph_id").agg(F.count(F.lit(1)).alias("edges"))
-        tri = count_triangles(edges)
-        counts = sizes.join(tri, "graph_id", "left").select(
-            "graph_id", "edges", F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles"),
-            F.lit(batch_id).cast("bigint").alias("batch"),
-        )
-        write_batch(counts, counts_table, batch_id)
-        new_pairs.unpersist()
+        write_batch(new_pairs.select("graph_id", "u", "v", F.lit(batch_id).cast("bigint").alias("batch")), edges_table, batch_id)
+        edges = read_batches(spark, edges_table, EDGE_SCHEMA, upto=batch_id)
+        new = edges.where(F.col("batch") == batch_id)
+        # In the first batch every edge is new: that is an ordinary count.
+        closed = closed_by_batch(edges, batch_id) if batch_id else count_triangles(new.select("graph_id", "u", "v"))
+        sizes = new.groupBy("graph_id").agg(F.count(F.lit(1)).alias("edges"))
+        triangles = F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles")
+        write_batch(sizes.join(closed, "graph_id", "left").select("graph_id", "edges", triangles), counts_table, batch_id)
 
     return handle
 
 
-def _latest_counts(spark: SparkSession, out: str) -> DataFrame:
+def _total_counts(spark: SparkSession, out: str) -> DataFrame:
     rows = read_batches(spark, f"{out}/counts", COUNT_SCHEMA)
-    newest = F.max_by(F.struct("edges", "triangles"), "batch")
-    return rows.groupBy("graph_id").agg(newest.alias("c")).select("graph_id", "c.edges", "c.triangles")
+    return rows.groupBy("graph_id").agg(F.sum("edges").alias("edges"), F.sum("triangles").alias("triangles"))
 
 
-def start_triangle_counts(spark: SparkSession, landing: str, files: DataFrame, out: str,
-                          trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+def start_triangle_counts(spark: SparkSession, landing: str, out: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Keeps each text graph's distinct edges and exact triangles current as files land.
 
     New pairs are found by streaming dedup; each micro-batch appends them to
-    ``out/edge_log`` and recounts the graphs it touched.
+    ``out/edge_log`` and adds the triangles that they close.
     """
     use_disk_state(spark)
-    parsed = _tagged_lines(spark, landing, files)
-    new = _new_pairs(parsed)
-    handler = _recount_handler(spark, out)
+    parsed = _parsed_lines(spark, landing)
+    new = _parsed_pairs(parsed).dropDuplicates(["graph_id", "u", "v"])
     return [_quarantine(parsed, out, trigger),
-            _batch_sink(new, out, "edges", trigger, "append", handler)]
+            _batch_sink(new, out, "edges", trigger, "append", _count_handler(spark, out))]
 
 
 def read_triangle_counts(spark: SparkSession, out: str, graphs: DataFrame) -> DataFrame:
     """``graph_id, edges, triangles`` for every graph of ``graphs``, 0 before any edge."""
-    joined = graphs.select("graph_id").join(_latest_counts(spark, out), "graph_id", "left")
+    joined = graphs.select("graph_id").join(_total_counts(spark, out), "graph_id", "left")
     return joined.select(
         "graph_id",
         F.coalesce(F.col("edges"), F.lit(0)).cast("bigint").alias("edges"),
@@ -195,8 +192,8 @@ def start_color_estimate(spark: SparkSession, landing: str, colors: int, a: int,
     """Keeps the node-colour estimate under one colouring current as edge rows land.
 
     Only monochromatic pairs are kept (and deduplicated in state); a triangle
-    of kept pairs has one colour, so recounting the kept subgraph of each
-    touched graph gives the kept triangles. ``out/graphs`` records every
+    of kept pairs has one colour, so the triangles that new kept pairs close
+    are the new kept triangles. ``out/graphs`` records every
     graph seen, so graphs with nothing kept report 0.
     """
     use_disk_state(spark)
@@ -206,13 +203,13 @@ def start_color_estimate(spark: SparkSession, landing: str, colors: int, a: int,
     kept = canon.where(color(F.col("u"), colors, a, b) == color(F.col("v"), colors, a, b))
     new = kept.select("graph_id", "u", "v").dropDuplicates(["graph_id", "u", "v"])
     return [_file_sink(seen, out, "graphs", trigger),
-            _batch_sink(new, out, "edges", trigger, "append", _recount_handler(spark, out))]
+            _batch_sink(new, out, "edges", trigger, "append", _count_handler(spark, out))]
 
 
 def read_color_estimate(spark: SparkSession, out: str, colors: int) -> DataFrame:
     """``graph_id, triangles_kept, estimate`` for every graph seen so far."""
     seen = spark.read.parquet(f"{out}/graphs").select("graph_id").distinct()
-    joined = seen.join(_latest_counts(spark, out), "graph_id", "left")
+    joined = seen.join(_total_counts(spark, out), "graph_id", "left")
     kept = F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint")
     return joined.select("graph_id", kept.alias("triangles_kept"),
                          (F.lit(colors * colors).cast("bigint") * kept).alias("estimate"))
