@@ -75,6 +75,17 @@ def test_near_duplicates_equal_brute_force(docs_of):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+def test_pairs_without_a_third_copy_are_found(docs_of):
+    rows = []
+    for i in range(600):
+        words = prose(1000 + i, 60 + i % 141)
+        edited = list(words)
+        edited[len(words) // 2] = "changed"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(edited))]
+    found = near_duplicates(docs_of(rows)).select("doc_id", "component_id").collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_one_of_each_group_stays(docs_of):
     kept = keep_one_of_each(docs_of([(1, " ".join(prose(1, 50))), (2, " ".join(prose(1, 50))), (2, None), (3, ""), (4, " ".join(prose(2, 50)))]))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4]

@@ -101,8 +101,9 @@ def _repeated(shingles: DataFrame) -> DataFrame:
 
 def _possible(docs: DataFrame, hashed: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     """``set_key``, ``shingles`` and parities of the different sets that pass the first look."""
-    small = hashed.where("needed > 0 AND small IS NOT NULL").select("set_key", "needed", F.explode("small").alias("shingle"))
-    elsewhere = small.join(_repeated(small).select("shingle"), "shingle").groupBy("set_key").agg(
+    # Sets that need no shingle elsewhere may still be the only partner of one that does, so they count too.
+    small = hashed.select("set_key", "needed", F.explode("small").alias("shingle"))
+    elsewhere = small.where("needed > 0").join(_repeated(small).select("shingle"), "shingle").groupBy("set_key").agg(
         F.count_distinct("shingle").alias("found"), F.first("needed").alias("needed")
     )
     passed = elsewhere.where("found >= needed").select("set_key").union(sets.where("needed <= 0 AND size > 0").select("set_key"))
