@@ -133,6 +133,38 @@ def test_benchmark_items_are_found_wherever_they_stand(spark, docs_of):
     assert sorted(r.doc_id for r in drop_contaminated(docs, benchmark).collect()) == [20, 21, 22]
 
 
+def best_similarity(words: list[str], item: list[str], shared: collections.Counter) -> float:
+    """The largest share of an item's shingle weight in any stretch of its length."""
+    own = {tuple(item[j : j + 5]) for j in range(len(item) - 4)}
+    places = [tuple(words[j : j + 5]) for j in range(len(words) - 4)]
+    held = [sum(1 / shared[s] for s in own & set(places[j : j + len(item) - 4])) for j in range(len(places))]
+    return max(held) / sum(1 / shared[s] for s in own)
+
+
+@pytest.mark.parametrize("per_pass", [1000])
+def test_edited_items_equal_brute_force(spark, docs_of, per_pass):
+    """Made-up items, some with a beginning in common, stand in texts with words replaced, added and left out."""
+    pick = random.Random(7)
+    items = [(prose(500, 12) if i % 3 == 0 else []) + prose(2000 + i, 24 if i % 3 == 0 else 36) for i in range(60)]
+    shared = collections.Counter(s for item in items for s in {tuple(item[j : j + 5]) for j in range(len(item) - 4)})
+    texts = []
+    for i in range(240):
+        words = list(items[i % 60])
+        for _ in range(pick.randrange(1, 4)):
+            at = pick.choice([0, len(words) - 1, pick.randrange(len(words))])
+            words[at : at + pick.randrange(2)] = ["changed"] * pick.randrange(2)
+        texts.append(prose(i, 30) + words + prose(i + 300, 30))
+    expected = {}
+    for i, words in enumerate(texts):
+        similarity = best_similarity(words, items[i % 60], shared)
+        if similarity >= 0.8 - 1e-9:
+            expected[i, i % 60] = pytest.approx(similarity)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    docs = docs_of([(i, " ".join(words)) for i, words in enumerate(texts)])
+    found = find_leaks(docs, benchmark, per_pass).select("doc.doc_id", F.inline("leaks")).collect()
+    assert len(expected) > 100 and {(r.doc_id, r.item_id): r.similarity for r in found} == expected
+
+
 def test_text_statistics_equal_brute_force(docs_of):
     rows = [*odd_rows(), (60, "a b c a b c d\n\n# $\na b\na b")]
     by_id = {r.doc_id: r for r in text_statistics(docs_of(rows)).collect()}

@@ -1,16 +1,17 @@
 """Finding benchmark items inside training documents.
 
-Windows of about an item's size slide over every text and get a SimHash
-fingerprint each. Fingerprints are looked up in several short blocks: two
-fingerprints that differ in few bits agree, or nearly agree, in at least one
-block, so none within the radius is missed. What is found is then compared
-exactly, by word shingles weighted by how few items share them.
+Every run of five words, in items and texts, gets a SimHash fingerprint. Whoever
+holds 80 % of an item cannot lack all of its heaviest runs, those that together
+weigh more than 20 %. So only these are looked up, and one of them always stands
+unchanged in the text: equal fingerprints are enough, whatever else was edited.
+What is found is then compared exactly, by word shingles weighted by how few
+items share them, in every stretch of the item's length.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -19,144 +20,144 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigon.llm.frames import documents, extended, hash_bucket, packed, parts_for
-from trigon.llm.words import hash_words, shingle_set, text_blocks
+from trigon.llm.words import hash_words, shingle_hashes, text_blocks
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BLOCKS = 4
-BLOCK_BITS = 16
-RADIUS = 2 * BLOCKS - 1
-"""Up to this many differing bits, some block differs in one bit at most."""
+ROUNDING = 1e-9
 
-SMALLEST_WINDOW = 12
 ITEMS_PER_PASS = 20_000
 """So many benchmark items are sent to the tasks at once; more take further passes."""
 
+FILTER_BITS = 20
+"""Most fingerprints are ruled out by so many of their bits."""
+
 
 class Windows(NamedTuple):
-    """Index of the item windows of one size; ``stride`` document positions are skipped between fingerprints."""
+    """Fingerprints of the item windows of one size, sorted, with their items; ``filter`` marks the low bits that occur."""
 
     size: int
-    stride: int
     fingerprints: np.ndarray
     items: np.ndarray
-    offsets: np.ndarray
-    bounds: np.ndarray
-    """For each block and block value: where its entries begin in ``entries``."""
-    entries: np.ndarray
+    filter: np.ndarray
 
 
 class Item(NamedTuple):
-    """A benchmark item: its length in words, shingles and their weights, which add up to one."""
+    """A benchmark item: its length in words, shingles, where each first stands, and their weights, which add up to one."""
 
     item_id: int | None
     length: int
     shingles: np.ndarray
+    places: np.ndarray
     weights: np.ndarray
 
 
-def bit_sums(words: np.ndarray, largest: int) -> list[np.ndarray]:
-    """Sums of each hash bit, one up for a 1 and down for a 0, over 1, 2, 4 ... words from every word on."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).view(np.int8)
-    sums = [(2 * bits - 1).astype(np.int8 if largest < 128 else np.int32, copy=False)]
-    while 2 << (len(sums) - 1) <= min(largest, len(words)):
-        step = 1 << (len(sums) - 1)
-        sums.append(sums[-1][:-step] + sums[-1][step:])
-    return sums
-
-
-def fingerprints(sums: list[np.ndarray], size: int, stride: int) -> np.ndarray:
-    """SimHash of ``size`` words from every ``stride``-th word on."""
-    count = len(range(0, len(sums[0]) - size + 1, stride))
-    total, begin = np.zeros((count, 64), sums[0].dtype), 0
-    if count:
-        for power, part in enumerate(sums):
-            if size >> power & 1:
-                total += part[begin::stride][:count]
-                begin += 1 << power
-    return np.packbits(total > 0, axis=1).view(np.uint64).reshape(-1)
-
-
-def _block_values(prints: np.ndarray) -> np.ndarray:
-    """The 16-bit blocks of each fingerprint."""
-    return prints.view(np.uint16).reshape(-1, BLOCKS)
-
-
-def window_size(length: int) -> int:
-    """Window size for an item: about three quarters of it, from few different sizes."""
-    size = SMALLEST_WINDOW
-    if length < size * 4 // 3:
-        return min(length, size)
-    while size * 16 // 9 <= length:
-        size = size * 4 // 3
-    return size
-
-
-def index_items(rows: list[tuple[int | None, str | None]]) -> tuple[list[Item], list[Windows]]:
-    """Fingerprints of all windows of all items, by window size. Items without words are left out."""
-    data = pa.array([text for _, text in rows], pa.string())
-    words = [
-        hashes[a:b]
-        for _, block, offsets in text_blocks(data)
-        for hashes, bounds in [hash_words(block, offsets, fold_case=True)]
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True)
-    ]
-    shingles = [shingle_set(w, SHINGLE_WORDS) for w in words]
-    shared = Counter(np.concatenate([np.zeros(0, np.uint64), *shingles]).tolist())
+def fingerprints(words: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of ``size`` words from every word on: each bit is the one that most of the words have."""
+    count = max(0, len(words) - size + 1)
+    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
+    total = bits[:count].copy()
+    for i in range(1, size):
+        total += bits[i : i + count]
+    return np.packbits(total > size // 2, axis=1).view(np.uint64).reshape(-1)
+
+
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words; those of different sizes differ."""
+    return shingle_hashes(words, size) ^ np.uint64(size)
+
+
+def _item_words(column: pa.Array) -> Iterator[np.ndarray]:
+    for _, block, offsets in text_blocks(column):
+        words, bounds = hash_words(block, offsets, fold_case=True)
+        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+            yield words[begin:end]
+
+
+def _low_bits(prints: np.ndarray) -> np.ndarray:
+    return prints & np.uint64((1 << FILTER_BITS) - 1)
+
+
+def index_items(rows: pa.Table, shared: Mapping[int, int]) -> tuple[list[Item], list[Windows]]:
+    """The items, and fingerprints of their heaviest windows by window size. Items without words are left out.
+
+    ``shared`` tells how many items hold a shingle, where that is more than one.
+    """
     items, by_size = [], {}
-    for (item_id, _), own, parts in zip(rows, words, shingles, strict=True):
-        if len(own):
-            weights = np.array([1 / shared[s] for s in parts.tolist()])
-            by_size.setdefault(window_size(len(own)), []).append((len(items), own))
-            items.append(Item(item_id, len(own), parts, weights / weights.sum()))
-    near = np.concatenate(([0], 1 << np.arange(BLOCK_BITS))).astype(np.uint16)
+    for item_id, own in zip(rows["item_id"].to_pylist(), _item_words(rows["text"]), strict=True):
+        if not len(own):
+            continue
+        size = min(len(own), SHINGLE_WORDS)
+        shingles, places = np.unique(_shingles(own, size), return_index=True)
+        weights = np.array([1 / shared.get(s, 1) for s in shingles.view(np.int64).tolist()])
+        weights /= weights.sum()
+        heaviest = np.argsort(-weights, kind="stable")
+        enough = np.searchsorted(np.cumsum(weights[heaviest]), 1 - SIMILARITY + 2 * ROUNDING, "right") + 1
+        prints = fingerprints(own, size)[places[heaviest[:enough]]]
+        by_size.setdefault(size, []).append((prints, np.full(len(prints), len(items))))
+        items.append(Item(item_id, len(own), shingles, places, weights))
     found = []
     for size, members in sorted(by_size.items()):
-        starts = [np.arange(len(own) - size + 1) for _, own in members]
-        prints = np.concatenate([fingerprints(bit_sums(own, size), size, 1) for _, own in members])
-        numbers = np.repeat([number for number, _ in members], [len(s) for s in starts])
-        keys = (_block_values(prints)[:, :, None] ^ near).astype(np.int64) + (np.arange(BLOCKS) << BLOCK_BITS)[:, None]
-        order = np.argsort(keys.reshape(-1), kind="stable")
-        bounds = np.searchsorted(keys.reshape(-1)[order], np.arange((BLOCKS << BLOCK_BITS) + 1))
-        stride = min(len(s) for s in starts)
-        found.append(Windows(size, stride, prints, numbers, np.concatenate(starts), bounds, order // (BLOCKS * len(near))))
+        prints, numbers = map(np.concatenate, zip(*members, strict=True))
+        order = np.argsort(prints, kind="stable")
+        known = np.zeros(1 << FILTER_BITS, bool)
+        known[_low_bits(prints)] = True
+        found.append(Windows(size, prints[order], numbers[order], known))
     return items, found
 
 
-def _matches(sums: list[np.ndarray], index: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions whose window is within the radius of an item window, and that window's number."""
-    prints = fingerprints(sums, index.size, index.stride)
-    starts = np.arange(len(prints)) * index.stride
-    at, entries = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for block in range(BLOCKS):
-        keys = _block_values(prints)[:, block].astype(np.int64) + (block << BLOCK_BITS)
-        begin, size = index.bounds[keys], index.bounds[keys + 1] - index.bounds[keys]
-        rows = np.repeat(np.arange(len(starts)), size)
-        inside = np.arange(len(rows)) - np.repeat(np.cumsum(size) - size, size)
-        entry = index.entries[begin[rows] + inside]
-        close = np.bitwise_count(prints[rows] ^ index.fingerprints[entry]) <= RADIUS
-        at.append(starts[rows[close]])
-        entries.append(entry[close])
-    return np.concatenate(at), np.concatenate(entries)
+def _candidates(words: np.ndarray, bounds: np.ndarray, index: Windows) -> list[tuple[int, int]]:
+    """Each text and item number that share a fingerprint."""
+    prints = fingerprints(words, index.size)
+    at = np.flatnonzero(index.filter[_low_bits(prints)])
+    begin, end = (np.searchsorted(index.fingerprints, prints[at], side) for side in ("left", "right"))
+    size = end - begin
+    inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    numbers = index.items[np.repeat(begin, size) + inside]
+    texts = np.repeat(np.searchsorted(bounds, at, "right") - 1, size)
+    return sorted(set(zip(texts.tolist(), numbers.tolist(), strict=True)))
+
+
+def best_stretch(shingles: np.ndarray, item: Item) -> tuple[int, float]:
+    """First word and similarity of the stretch of the item's length that holds most of it, given a text's shingles."""
+    place = np.minimum(np.searchsorted(item.shingles, shingles), len(item.shingles) - 1)
+    at = np.flatnonzero(item.shingles[place] == shingles)
+    if not len(at):
+        return 0, 0.0
+    which, width = place[at], max(1, item.length - SHINGLE_WORDS + 1)
+    # A shingle counts once in a stretch: where it stands first, so after its last place before that.
+    order = np.argsort(which, kind="stable")
+    again = which[order[1:]] == which[order[:-1]]
+    before = np.full(len(at), -1)
+    before[order[1:][again]] = at[order[:-1][again]]
+    begins = np.maximum(before + 1, np.maximum(at - width + 1, 0))
+    weights, n = item.weights[which], len(shingles) + 1
+    held = np.cumsum(np.bincount(begins, weights, n) - np.bincount(at + 1, weights, n))
+    best = np.flatnonzero(held >= held.max() - ROUNDING)
+    # Of equally good stretches, the one that begins where the item would.
+    first = np.searchsorted(at, best[0])
+    start = int(best[np.argmin(np.abs(best - (at[first] - item.places[which[first]])))])
+    there = np.unique(which[(at >= start) & (at < start + width)])
+    return start, min(float(item.weights[there].sum()), 1.0)
 
 
 def _leaks(words: np.ndarray, bounds: np.ndarray, items: list[Item], indexes: list[Windows]) -> Iterator[tuple[int, int, int, float]]:
     """(text, item number, first word, similarity) of the items found in a block of texts."""
-    sums = bit_sums(words, max((index.size for index in indexes), default=1))
-    seen = set()
     for index in indexes:
-        for position, entry in zip(*(x.tolist() for x in _matches(sums, index)), strict=True):
-            number = int(index.items[entry])
-            text = int(np.searchsorted(bounds, position, "right")) - 1
-            start = max(int(bounds[text]), position - int(index.offsets[entry]))
-            if (start, number) in seen:
-                continue
-            seen.add((start, number))
-            item = items[number]
-            there = shingle_set(words[start : min(start + item.length, bounds[text + 1])], SHINGLE_WORDS)
-            similarity = float(item.weights[np.isin(item.shingles, there)].sum())
-            if similarity >= SIMILARITY - 1e-9:
-                yield text, number, start - int(bounds[text]), min(similarity, 1.0)
+        last, shingles = -1, words
+        for text, number in _candidates(words, bounds, index):
+            if text != last:
+                last, shingles = text, _shingles(words[bounds[text] : bounds[text + 1]], index.size)
+            start, similarity = best_stretch(shingles, items[number])
+            if similarity >= SIMILARITY - ROUNDING:
+                yield text, number, start, similarity
+
+
+def _shingle_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different shingles of each item."""
+    for batch in batches:
+        own = [np.unique(_shingles(w, min(len(w), SHINGLE_WORDS))) for w in _item_words(batch["text"]) if len(w)]
+        yield pa.RecordBatch.from_pydict({"shingle": np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)})
 
 
 def _leak_rows(items: list[Item], indexes: list[Windows]):
@@ -168,9 +169,7 @@ def _leak_rows(items: list[Item], indexes: list[Windows]):
             for row, data, offsets in text_blocks(batch["doc"].field("text")):
                 words, bounds = hash_words(data, offsets, fold_case=True)
                 for text, number, first, similarity in _leaks(words, bounds, items, indexes):
-                    best = found[row + text].get(number)
-                    if best is None or (-similarity, first) < (-best["similarity"], best["first_word"]):
-                        found[row + text][number] = {"item_id": items[number].item_id, "first_word": first, "similarity": similarity}
+                    found[row + text][number] = {"item_id": items[number].item_id, "first_word": first, "similarity": similarity}
             leaks = pa.array([[own[n] for n in sorted(own)] for own in found], leak_type)
             yield pa.RecordBatch.from_arrays([*batch.columns, leaks], [*batch.schema.names, "leaks"])
 
@@ -189,7 +188,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEM
     leaks = "leaks array<struct<item_id: long, first_word: long, similarity: double>>"
     for number in range(passes):
         part = benchmark.where(hash_bucket(passes, F.col("item_id"), F.col("text")) == number)
-        index = index_items([(r.item_id, r.text) for r in part.select("item_id", "text").collect()])
+        rows = part.select("item_id", "text").toArrow()
+        shared = Counter(s for batch in _shingle_rows(rows.to_batches()) for s in batch["shingle"].to_pylist())
+        index = index_items(rows, shared)
         earlier = found.withColumnRenamed("leaks", "earlier")
         found = earlier.mapInArrow(_leak_rows(*index), extended(earlier, leaks))
         if number:
