@@ -141,7 +141,7 @@ def best_similarity(words: list[str], item: list[str], shared: collections.Count
     return max(held) / sum(1 / shared[s] for s in own)
 
 
-@pytest.mark.parametrize("per_pass", [1000])
+@pytest.mark.parametrize("per_pass", [1000, 20])
 def test_edited_items_equal_brute_force(spark, docs_of, per_pass):
     """Made-up items, some with a beginning in common, stand in texts with words replaced, added and left out."""
     pick = random.Random(7)

@@ -10,7 +10,6 @@ items share them, in every stretch of the item's length.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigon.llm.frames import documents, extended, hash_bucket, packed, parts_for
+from trigon.llm.frames import documents, extended, hash_bucket, packed, parts_for, stored
 from trigon.llm.words import hash_words, shingle_hashes, text_blocks
 
 SHINGLE_WORDS = 5
@@ -184,13 +183,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEM
     empty texts hold nothing.
     """
     found = packed(docs)
+    # Weights come from the whole benchmark, so that they do not depend on the passes.
+    shingles = benchmark.select("text").mapInArrow(_shingle_rows, "shingle long")
+    shared = stored(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared_shingles")
     passes = parts_for(benchmark.count(), items_per_pass)
     leaks = "leaks array<struct<item_id: long, first_word: long, similarity: double>>"
     for number in range(passes):
         part = benchmark.where(hash_bucket(passes, F.col("item_id"), F.col("text")) == number)
-        rows = part.select("item_id", "text").toArrow()
-        shared = Counter(s for batch in _shingle_rows(rows.to_batches()) for s in batch["shingle"].to_pylist())
-        index = index_items(rows, shared)
+        held = part.select("text").mapInArrow(_shingle_rows, "shingle long").distinct()
+        common = shared.join(held, "shingle").toArrow()
+        counts = dict(zip(common["shingle"].to_pylist(), common["n"].to_pylist(), strict=True))
+        index = index_items(part.select("item_id", "text").toArrow(), counts)
         earlier = found.withColumnRenamed("leaks", "earlier")
         found = earlier.mapInArrow(_leak_rows(*index), extended(earlier, leaks))
         if number:
