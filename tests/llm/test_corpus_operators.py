@@ -122,6 +122,19 @@ def test_byte_model_is_a_distribution_and_learns(docs_of):
     assert scores[36].score / 80 > 2 * scores[100].score / 40
 
 
+def test_byte_model_keeps_rare_sequences_of_a_varied_corpus(docs_of):
+    """Made-up texts of random letters hold more than a million different sequences, nearly all of them once."""
+    letters = np.random.RandomState(3).randint(97, 123, (160, 8000), np.uint8)
+    texts = [row.tobytes().decode() for row in letters] + [letters[5, 100:900].tobytes().decode(), "é" * 50, None]
+    docs = docs_of(enumerate(texts)).select("doc_id", "text", (F.col("doc_id") >= 150).alias("held_out"))
+    scores = {r.doc_id: r.score for r in score_documents(docs).collect()}
+    data = [np.frombuffer((t or "").encode(), np.uint8) for t in texts]
+    sequences = [byte_sequences(d, np.array([0, len(d)]))[0] for d in data]
+    model = PartialMatching(*np.unique(np.concatenate(sequences[:150]), return_counts=True))
+    assert len(model.levels[0].sequences) > 1 << 20
+    assert scores == {i: pytest.approx(model.log10(s).sum()) for i, s in enumerate(sequences)}
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark, docs_of):
     items = [(i, " ".join(prose(100 + i, 15 + 5 * i))) for i in range(8)] + [(50, None), (51, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -4,8 +4,9 @@ The model is a trie of byte contexts with counts from the training documents.
 A byte is predicted from the longest context that has seen it. Each longer
 context that has not costs an escape, whose likelihood grows with the number of
 different bytes seen there; bytes that it has seen are then excluded further
-down. As a byte's probability depends on its few predecessors only, the trie is
-kept as sorted arrays and whole blocks of text are scored at once.
+down. As a byte's probability depends on its few predecessors only, each
+different byte sequence is scored once. The trie is cut into parts by the bytes
+next to the predicted one, so no task needs all of it, however large the corpus.
 
 Beside it stands a plain word model, as a yardstick.
 """
@@ -27,8 +28,11 @@ from trigon.llm.words import hash_words, text_blocks
 DEPTH = 6
 """Bytes in the longest stored sequence: a context of five and the byte after it."""
 
-MAX_SEQUENCES = 1 << 20
-"""The model sent to the tasks holds at most so many of the longest sequences, the most frequent ones."""
+SHORT = 3
+"""Counts of sequences up to this length are few, whatever the corpus, and go to every part of the trie."""
+
+PART_SEQUENCES = 1 << 18
+"""About so many sequences are scored in one part of the trie."""
 
 CHUNK_DOCUMENTS = 4096
 END = 255
@@ -63,20 +67,6 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first)
 
 
-def _sequence_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the byte sequences in a task's texts."""
-    keys, counts, parts, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
-    for batch in batches:
-        for _, data, offsets in text_blocks(batch["text"]):
-            parts.append(np.unique(byte_sequences(data, offsets)[0], return_counts=True))
-            size += len(parts[-1][0])
-            if size > 1 << 21:
-                keys, counts = _merged(*(np.concatenate(c) for c in zip((keys, counts), *parts, strict=True)))
-                parts, size = [], 0
-    keys, counts = _merged(*(np.concatenate(c) for c in zip((keys, counts), *parts, strict=True)))
-    yield pa.RecordBatch.from_pydict({"sequence": keys.view(np.int64), "n": counts.astype(np.int64)})
-
-
 class Level(NamedTuple):
     """Sequences of one length with counts; contexts with totals, distinct bytes, and the count of those bytes one level down."""
 
@@ -97,14 +87,19 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class PartialMatching:
-    """A trained model; ``log10(sequences)`` scores the last byte of each sequence."""
+    """A trained model; ``log10(sequences)`` scores the last byte of each sequence.
 
-    def __init__(self, sequences: np.ndarray, counts: np.ndarray, depth: int = DEPTH):
+    ``short`` has the sequences of length ``SHORT`` with their counts. With it,
+    the model may hold a part of the sequences: all that have the same ``SHORT``
+    bytes before the last one as those it is to score.
+    """
+
+    def __init__(self, sequences: np.ndarray, counts: np.ndarray, depth: int = DEPTH, short: tuple[np.ndarray, np.ndarray] | None = None):
         self.levels: list[Level] = []
         by_length = [_merged(sequences, counts)]
         for length in range(depth - 1, 0, -1):
             longer, n = by_length[-1]
-            by_length.append(_merged(longer & np.uint64((1 << 8 * length) - 1), n))
+            by_length.append(short if short and length == SHORT else _merged(longer & np.uint64((1 << 8 * length) - 1), n))
         for i, (keys, n) in enumerate(by_length):
             first = np.flatnonzero(np.concatenate(([True], keys[1:] >> np.uint64(8) != keys[:-1] >> np.uint64(8)))) if len(keys) else np.zeros(0, int)
             lower = np.zeros(len(keys), np.int64)
@@ -145,31 +140,6 @@ class PartialMatching:
         out[~found] = self._escape(wanted[~found])
         return out[back]
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text of a block, its end included."""
-        sequences, begins = byte_sequences(data, offsets, self.depth)
-        return np.add.reduceat(self.log10(sequences), begins[:-1])
-
-
-def fit_partial_matching(docs: DataFrame, max_sequences: int = MAX_SEQUENCES) -> PartialMatching:
-    """Counts the byte sequences of all ``docs`` and builds the model.
-
-    All texts are counted. If there are more than ``max_sequences`` different
-    sequences, the rarest are left to their shorter contexts.
-    """
-    counts = docs.select("text").mapInArrow(_sequence_rows, "sequence long, n long").groupBy("sequence").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "sequences")
-    least, kept = 1, 0
-    # One short row for each power of two that a count can have.
-    sizes = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().collect()
-    for row in sorted(sizes, reverse=True):
-        kept += row["count"]
-        if kept > max_sequences:
-            least = 2 << row.power
-            break
-    table = counts.where(F.col("n") >= least).toArrow()
-    return PartialMatching(table["sequence"].to_numpy().view(np.uint64), table["n"].to_numpy())
-
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of texts: first row, bytes, offsets, token hashes with an end after each text, token offsets."""
@@ -179,16 +149,41 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
 
 
 def _vocabulary(chunk: pa.Table) -> pa.Table:
-    """The different tokens of a chunk of documents, with their number in its training documents."""
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    """The different tokens and byte sequences of a chunk of documents, with their number in its training documents."""
+    found: tuple[list, list] = ([], [])
     training = ~chunk["held_out"].to_numpy()
-    for row, _, _, tokens, bounds in _tokens(chunk["text"]):
-        sizes = np.diff(bounds)
-        keys.append(tokens)
-        counts.append(np.repeat(training[row : row + len(sizes)], sizes).astype(np.int64))
-    found, n = _merged(np.concatenate(keys), np.concatenate(counts))
-    number = np.full(len(found), chunk["chunk"][0].as_py(), np.int32)
-    return pa.table({"chunk": number, "token": found.view(np.int64), "n": n})
+    for row, data, offsets, tokens, bounds in _tokens(chunk["text"]):
+        for parts, (keys, begins) in zip(found, ((tokens, bounds), byte_sequences(data, offsets)), strict=True):
+            sizes = np.diff(begins)
+            parts.append(_merged(keys, np.repeat(training[row : row + len(sizes)], sizes).astype(np.int64)))
+    (tokens, known), (sequences, seen) = (_merged(*map(np.concatenate, zip(*parts, strict=True))) for parts in found)
+    return pa.table(
+        {
+            "chunk": np.full(len(tokens) + len(sequences), chunk["chunk"][0].as_py(), np.int32),
+            "is_token": np.arange(len(tokens) + len(sequences)) < len(tokens),
+            "key": np.concatenate((tokens, sequences)).view(np.int64),
+            "n": np.concatenate((known, seen)),
+        }
+    )
+
+
+def sequence_scores(asked: DataFrame, part_sequences: int = PART_SEQUENCES) -> DataFrame:
+    """``chunk``, ``key`` and ``value``: the byte model's log10 probability of each sequence's last byte.
+
+    ``asked`` has the sequences of each chunk as ``key``, and as ``n`` their number in training documents.
+    """
+    last = F.col("key").bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+    table = asked.where("n > 0").groupBy(last.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    short = _merged(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy())
+    before = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+
+    def scored(part: pa.Table) -> pa.Table:
+        keys, n = part["key"].to_numpy().view(np.uint64), part["n"].to_numpy()
+        model = PartialMatching(keys[n > 0], n[n > 0], short=short)
+        return pa.table({"chunk": part["chunk"], "key": part["key"], "value": model.log10(keys)})
+
+    parts = hash_bucket(parts_for(asked.count(), part_sequences), before)
+    return asked.select("chunk", "key", "n", parts.alias("part")).groupBy("part").applyInArrow(scored, "chunk int, key long, value double")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -200,26 +195,31 @@ def score_documents(docs: DataFrame) -> DataFrame:
     (word model, add-one smoothed) and ``score`` (byte model), both as log10
     probabilities.
     """
-    model = fit_partial_matching(docs.where("NOT held_out"))
     chunks = parts_for(docs.count(), CHUNK_DOCUMENTS)
     texts = docs.select(hash_bucket(chunks, F.col("doc_id"), text_key()).alias("chunk"), "doc_id", "text", "held_out")
-    # A chunk asks for each of its different words once, however often they occur in it.
-    asked = stored(texts.groupBy("chunk").applyInArrow(_vocabulary, "chunk int, token long, n long"), "vocabulary")
-    counts = asked.groupBy("token").agg(F.sum("n").alias("known")).where("known > 0")
+    # A chunk asks for each of its different words and sequences once, however often they occur in it.
+    asked = stored(texts.groupBy("chunk").applyInArrow(_vocabulary, "chunk int, is_token boolean, key long, n long"), "vocabulary")
+    words = asked.where("is_token")
+    counts = words.groupBy("key").agg(F.sum("n").alias("known")).where("known > 0")
     sizes = counts.agg(F.coalesce(F.sum("known"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    answers = asked.select("chunk", "token").join(counts, "token")
+    known_words = words.select("chunk", "key").join(counts, "key").select("chunk", "key", F.col("known").cast("double").alias("value"))
+    scores = sequence_scores(asked.where("NOT is_token"))
+    answers = known_words.withColumn("is_token", F.lit(True)).union(scores.withColumn("is_token", F.lit(False)))
     smoothing = np.log10(sizes.tokens + sizes.words + 1)
 
     def scored(chunk: pa.Table, answer: pa.Table) -> pa.Table:
-        keys = answer["token"].to_numpy().view(np.uint64)
+        keys, values, is_token = answer["key"].to_numpy().view(np.uint64), answer["value"].to_numpy(), answer["is_token"].to_numpy()
         order = np.argsort(keys)
-        keys, known = keys[order], answer["known"].to_numpy()[order]
+        words, sequences = order[is_token[order]], order[~is_token[order]]
+        keys, known, sequence_keys, likely = keys[words], values[words], keys[sequences], values[sequences]
         parts = []
         for _, data, offsets, tokens, bounds in _tokens(chunk["text"]):
             at, found = _find(keys, tokens)
-            count = np.where(found, known[at], 0) if len(known) else np.zeros(len(tokens), np.int64)
+            count = np.where(found, known[at], 0) if len(known) else np.zeros(len(tokens))
             base = np.add.reduceat(np.log10(count + 1) - smoothing, bounds[:-1])
-            parts.append((np.diff(bounds), np.add.reduceat((count > 0).astype(np.int64), bounds[:-1]), base, model.score(data, offsets)))
+            wanted, begins = byte_sequences(data, offsets)
+            score = np.add.reduceat(likely[np.searchsorted(sequence_keys, wanted)], begins[:-1])
+            parts.append((np.diff(bounds), np.add.reduceat((count > 0).astype(np.int64), bounds[:-1]), base, score))
         n_tokens, n_known, base, score = map(np.concatenate, zip(*parts, strict=True)) if parts else [np.zeros(0)] * 4
         return pa.table(
             {
