@@ -91,6 +91,15 @@ def test_one_of_each_group_stays(docs_of):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4]
 
 
+def test_components_that_share_an_id_each_keep_one(docs_of):
+    texts = [" ".join(prose(i, 50)) for i in range(12)]
+    rows = [(1, t) for t in texts[:6]] + [(2, t + " more") for t in texts[:6]] + [(None, t) for t in texts[6:]] + [(9, texts[11])]
+    empty = [(7, ""), (7, ""), (7, None), (None, " \t")]
+    kept = keep_one_of_each(docs_of(rows + empty)).select("doc_id", "text").collect()
+    expected = [(1, t) for t in texts[:6]] + [(None, t) for t in texts[6:11]] + [(9, texts[11]), *empty]
+    assert sorted(map(tuple, kept), key=repr) == sorted(expected, key=repr)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).selectExpr("id * 7 AS a", "(id + 1) * 7 AS b")
     found = components(chain.union(spark.sql("SELECT 5001L, 5002L")))

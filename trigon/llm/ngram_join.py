@@ -207,6 +207,18 @@ def similar_sets(possible: DataFrame, percent: int) -> DataFrame:
     return labels if more.isEmpty() else components(links.union(more))
 
 
+def _labelled(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_key``, ``size`` and ``label`` of every row; equal labels mean one component, null a text without words."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
+    schema = "doc_id long, text_key long, set_key long, size long, needed int, small array<long>"
+    # The small hashes are cheap to make again and large to keep, so they are not stored.
+    hashed = rows.mapInArrow(_set_rows(size, percent, max(SMALL_HASHES, 1.25 * (1 - percent / 100))), schema)
+    sets = stored(hashed.drop("small"), "sets")
+    labels = similar_sets(stored(_possible(docs, hashed, sets, size), "possible"), percent)
+    marked = sets.select("doc_id", "text_key", "size", "set_key").join(labels, F.col("set_key") == F.col("key"), "left")
+    return marked.select("doc_id", "text_key", "size", F.coalesce("label", "set_key").alias("label"))
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -215,14 +227,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     ``percent`` * union. ``component_id`` is the smallest ``doc_id`` reachable;
     a text without words reaches only itself.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
-    schema = "doc_id long, text_key long, set_key long, size long, needed int, small array<long>"
-    # The small hashes are cheap to make again and large to keep, so they are not stored.
-    hashed = rows.mapInArrow(_set_rows(size, percent, max(SMALL_HASHES, 1.25 * (1 - percent / 100))), schema)
-    sets = stored(hashed.drop("small"), "sets")
-    labels = similar_sets(stored(_possible(docs, hashed, sets, size), "possible"), percent)
-    marked = sets.select("doc_id", "text_key", "size", "set_key").join(labels, F.col("set_key") == F.col("key"), "left")
-    marked = marked.withColumn("label", F.coalesce("label", "set_key"))
+    marked = _labelled(docs, size, percent)
     smallest = marked.where("label IS NOT NULL").groupBy(F.col("label").alias("of")).agg(F.min("doc_id").alias("smallest"))
     joined = marked.join(smallest, F.col("label") == F.col("of"), "left")
     component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
@@ -237,10 +242,14 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each near-duplicate component, all columns kept.
 
-    The one with the smallest ``doc_id`` stays; of rows repeating that id, one.
+    The one with the smallest ``doc_id`` stays, whatever other components share
+    that id. Texts without words have no duplicates; all of them stay.
     """
-    found = near_duplicates(docs, size, percent).where("doc_id <=> component_id")
-    keep = found.groupBy(F.col("doc_id").alias("id")).agg(F.min("text_key").alias("key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    keep = _labelled(docs, size, percent).where("label IS NOT NULL").groupBy("label").agg(first)
+    keep = keep.select(F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"))
     rows = packed(docs).withColumn("own_key", text_key("doc.text"))
     kept = rows.join(keep, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("key")))
-    return kept.dropDuplicates(["id", "key"]).select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
+    without_words = packed(docs).where(~F.coalesce("doc.text", F.lit("")).rlike(r"[^ \t\n\x0B\f\r]"))
+    both = kept.dropDuplicates(["id", "key"]).select("doc").union(without_words)
+    return both.select(*[F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
