@@ -1,16 +1,14 @@
 """Removal of long word sequences that occurred earlier in the corpus.
 
-Every document is parsed relative to all text before it, in the manner of
-relative Lempel-Ziv compression: greedily, from left to right, as the longest
-factors that can be copied from one earlier document. Factors of at least
-``size`` words are duplicate spans. Where one factor ends, the windows that
-straddle the boundary are looked up on their own, as another document may hold
-them.
-
-The reference is an index of ``size``-word windows, hash-partitioned into
-blocks, with the earliest document of each. To keep it small, only windows
-around repeated anchors enter it: an anchor is the smallest hash of a short
-word sequence in a window, so equal windows have equal anchors.
+A word goes if it lies in a run of ``size`` words, a window, that stands in an
+earlier document or earlier in its own. Windows are joined by their hashes over
+the whole corpus, and each is given the earliest document that holds it.
+Neighbouring windows with the same earliest document form one span; its parts
+may stand in different places there.
+
+To keep the join small, only windows around repeated anchors enter it: an anchor
+is the smallest hash of a short word sequence in a window, so equal windows have
+equal anchors.
 """
 
 from __future__ import annotations
@@ -117,7 +115,7 @@ def parse_factors(windows: np.ndarray, known: np.ndarray, sources: np.ndarray, o
     starts = np.flatnonzero(duplicate)
     if not len(starts):
         return []
-    # A factor goes on while the next window is found in the same source.
+    # A span goes on while the next window is found in the same source.
     new = np.flatnonzero((np.diff(starts) != 1) | (np.diff(source[starts]) != 0)) + 1
     first, last = starts[np.concatenate(([0], new))], starts[np.concatenate((new - 1, [len(starts) - 1]))]
     return list(zip(first.tolist(), (last + size).tolist(), source[first].tolist(), strict=True))
