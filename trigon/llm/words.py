@@ -18,14 +18,13 @@ BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 512
 
 _SPACES = np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8)
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[_SPACES] = True
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.RandomState(20).randint(1, 1 << 62, 256, np.int64).astype(np.uint64)
 _BYTE_CODES[_SPACES] = 0
 _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
+_TERM_CODES = np.where([b >= 128 or chr(b).isalnum() for b in range(256)], _FOLDED_CODES, np.uint64(0))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -75,10 +74,24 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word in order, and the word offsets of each text.
 
-    With ``fold_case``, A-Z hash like a-z. Each word is a polynomial in its
-    bytes; spaces add nothing, so one segmented sum covers all words.
+    With ``fold_case``, A-Z hash like a-z.
     """
-    space = _IS_SPACE[data]
+    return _hash_runs(data, offsets, _FOLDED_CODES if fold_case else _BYTE_CODES)
+
+
+def hash_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``hash_words`` for terms: runs of letters and digits, where A-Z hash like a-z and every non-ASCII character is a letter."""
+    return _hash_runs(data, offsets, _TERM_CODES)
+
+
+def _hash_runs(data: np.ndarray, offsets: np.ndarray, byte_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes the runs of bytes whose code is not 0.
+
+    Each run is a polynomial in its bytes; what lies between runs adds nothing,
+    so one segmented sum covers all of them.
+    """
+    codes = byte_codes[data]
+    space = codes == 0
     begins = ~space
     begins[1:] &= space[:-1]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
@@ -87,7 +100,6 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> tuple[
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     power, inverse = _power_tables(len(data))
-    codes = (_FOLDED_CODES if fold_case else _BYTE_CODES)[data]
     codes *= power[: len(data)]
     return mix(np.add.reduceat(codes, starts) * inverse[starts]), np.searchsorted(starts, offsets)
 
