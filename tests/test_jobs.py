@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from trigon import session
 from trigon.operators.edges import bad_lines, canonical_edges, parse_edges
-from trigon.operators.estimate import estimate_by_buckets, estimate_by_colors
+from trigon.operators.estimate import estimate_by_buckets, estimate_by_colors, floor_mean
 from trigon.operators.sampling import bucket_edges, trial_blocks, trial_params
 from trigon.operators.triangles import count_in_groups, orient
 from trigon.plans import edge_jobs, estimator_jobs, ingest, reports, triangle_jobs
 from trigon.plans.ingest import SEEN_EDGES, merge_into_edge_table, read_edge_table
-from trigon.plans.reports import SWEEP_GRID, sweep_trials
+from trigon.plans.reports import SWEEP_GRID, report_on_files, sweep_trials
 from trigon.sources.snapshots import read_snapshot, write_snapshot
 from trigon.sources.tables import tables
-from trigon.streaming.sinks import read_batches, write_batch
 
 
 def co_purchase(spark, folder):
@@ -232,13 +231,18 @@ def test_a_merge_of_only_null_ends_is_quarantined_and_adds_up(spark, tmp_path):
     assert spark.read.parquet(quarantine).count() == 2
 
 
-def test_half_written_attempts_are_passed_over(spark, tmp_path):
-    table = str(tmp_path / "batches")
-    write_batch(spark.range(5), table, 0)
-    (half,) = (tmp_path / "batches" / "batch=000000000000").iterdir()
-    (half / "_SUCCESS").unlink()  # as if the job had died before its commit
-    write_batch(spark.range(20), table, 0)
-    assert read_batches(spark, table, "id BIGINT").count() == 20
+def test_a_floor_mean_of_estimates_beyond_64_bits(spark):
+    rows = [(1, 4 * 10**18)] * 3 + [(2, -7), (2, 0), (3, 5), (3, None), (4, None)]
+    means = spark.createDataFrame(rows, "graph_id long, estimate long").groupBy("graph_id").agg(floor_mean("estimate").alias("mean"))
+    assert {r.graph_id: r["mean"] for r in means.collect()} == {1: 4 * 10**18, 2: -4, 3: 5, 4: None}
+
+
+def test_each_text_file_gets_its_own_report(spark, tmp_path):
+    for name, text in {"a.csv": "1,2\n2,3\n3,1\nbad\n", "b.csv": "1,2\n", "empty.csv": ""}.items():
+        (tmp_path / name).write_text(text)
+    found = report_on_files(spark, str(tmp_path), colors=1, repetitions=1).collect()
+    values = {r.file.rsplit("/", 1)[1]: (r.edges, r.bad_lines, r.color_median, r.partition_estimate) for r in found}
+    assert values == {"a.csv": (3, 1, 1.0, 1), "b.csv": (1, 0, 0.0, 0)}
 
 
 def test_report_on_any_text_file(spark, tmp_path):

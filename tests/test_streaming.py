@@ -57,3 +57,38 @@ def test_triangles_closed_by_each_batch_add_up(spark):
             expected[max(batch_of[side] for side in sides)] += 1
     found = [closed_by_batch(edges, b).agg(F.sum("triangles")).first()[0] or 0 for b in range(3)]
     assert found == expected and min(expected) > 0
+
+
+def test_triangles_are_dated_by_the_file_that_closes_them(spark, tmp_path):
+    draw = random.Random(8)
+    files = {i: [f"{draw.randrange(9)},{draw.randrange(9)}" for _ in range(12)] for i in range(1, 7)}
+    files[4] = files[2]  # delivered again
+    seen, expected, total = set(), set(), 0
+    for i, lines in files.items():
+        new = {tuple(sorted(map(int, line.split(",")))) for line in lines if len(set(line.split(","))) > 1} - seen
+        before, seen = seen, seen | new
+        closed = sum({(x, y), (x, z), (y, z)} <= seen and not {(x, y), (x, z), (y, z)} <= before for x, y, z in itertools.combinations(range(9), 3))
+        total += closed
+        expected.add((1, i, len(new), closed, total))
+    catalogue = spark.createDataFrame([(1, i, f"2026-01-{i:02d}") for i in [*files, 9]], "graph_id long, file_id long, landed_at string")
+    expected.add((1, 9, 0, 0, total))
+    for name, groups in {"one": [files], "many": [[1], [2, 3], [4], [5, 6]]}.items():
+        landing, out = str(tmp_path / name / "landing"), str(tmp_path / name / "out")
+        for group in groups:
+            for i in group:
+                land(spark, landing, i, i, files[i])
+            jobs.await_all(jobs.start_file_triangles(spark, landing, out))
+        assert {tuple(r) for r in jobs.read_file_triangles(spark, out, catalogue).collect()} == expected
+
+
+def test_a_batch_that_ran_twice_counts_once(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land(spark, landing, 1, 1, ["1,2", "2,3", "3,1"])
+    jobs.await_all(jobs.start_triangle_counts(spark, landing, out))
+    for table in ("edge_log", "counts"):  # as after a failure between the writes and the commit
+        rows = spark.createDataFrame(spark.read.parquet(f"{out}/{table}").collect(), spark.read.parquet(f"{out}/{table}").schema)
+        rows.write.mode("append").parquet(f"{out}/{table}")
+    land(spark, landing, 2, 2, ["1,4", "2,4"])
+    jobs.await_all(jobs.start_triangle_counts(spark, landing, out))
+    graphs = spark.createDataFrame([(1,)], "graph_id long")
+    assert [tuple(r) for r in jobs.read_triangle_counts(spark, out, graphs).collect()] == [(1, 5, 2)]

@@ -7,31 +7,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trigon import session
+from trigon.operators.skew import hot_vertices, salted_join
 
-def closed_by_batch(edges: DataFrame, batch: int, keys: Sequence[str] = ("graph_id",)) -> DataFrame:
-    """``[*keys, triangles]``: the triangles whose last edge came in ``batch``.
 
-    ``edges`` holds each edge once as ``[*keys, u, v, batch]``. Edges are
-    ordered by ``(batch, u, v)`` and a triangle belongs to its last one, so the
-    counts of all batches add up to the exact count. Each new edge looks at the
-    neighbours of whichever end has fewer.
+def closed_by_batch(edges: DataFrame, batch: int, keys: Sequence[str] = ("graph_id",), within: Sequence[str] = ()) -> DataFrame:
+    """``[*keys, *within, triangles]``: the triangles whose last edge came in ``batch``.
+
+    ``edges`` holds ``[*keys, u, v, batch, *within]``; repeated rows count once.
+    Edges are ordered by ``(batch, *within, u, v)`` and a triangle belongs to its
+    last one, so the counts of all batches add up to the exact count. Each new edge
+    looks at the neighbours of whichever end has fewer.
     """
-    keys = list(keys)
-    placed = edges.where(F.col("batch") <= batch).select(*keys, "u", "v", F.struct("batch", "u", "v").alias("at"))
+    keys, within = list(keys), list(within)
+    spark = edges.sparkSession
+    placed = edges.where(F.col("batch") <= batch).select(*keys, "u", "v", F.struct("batch", *within, "u", "v").alias("at"))
     ends = placed.select(*keys, F.col("u").alias("end"), F.col("v").alias("other"), "at").union(
         placed.select(*keys, "v", "u", "at")
     )
-    degrees = ends.groupBy(*keys, "end").agg(F.count(F.lit(1)).alias("degree"))
+    degrees = session.materialize(ends.groupBy(*keys, F.col("end").alias("vertex")).agg(F.count(F.lit(1)).alias("degree")))
+    hot = session.materialize(hot_vertices(degrees, keys, session.hot_degree(spark), session.max_hot_vertices(spark)))
     new = placed.where(F.col("at.batch") == batch).withColumnRenamed("at", "last")
-    for end in ("u", "v"):
-        new = new.join(degrees.withColumnsRenamed({"end": end, "degree": f"{end}_degree"}), [*keys, end])
+    for end, far in (("u", "v"), ("v", "u")):
+        sizes = degrees.select(*keys, F.col("vertex").alias(end), F.col("degree").alias(f"{end}_degree"))
+        new = salted_join(new, sizes, hot, keys, end, spread=[far])
     u_first = F.col("u_degree") <= F.col("v_degree")
     new = new.select(
         *keys, "last", F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("end"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("far"),
     )
     wedges = new.join(ends, [*keys, "end"]).where(F.col("at") < F.col("last")).select(
-        *keys, "last", F.least("far", "other").alias("u"), F.greatest("far", "other").alias("v")
+        *keys, "last", "other", F.least("far", "other").alias("u"), F.greatest("far", "other").alias("v")
     )
-    closed = wedges.join(placed, [*keys, "u", "v"]).where(F.col("at") < F.col("last"))
-    return closed.groupBy(*keys).agg(F.count(F.lit(1)).alias("triangles"))
+    closed = wedges.join(placed, [*keys, "u", "v"]).where(F.col("at") < F.col("last")).select(*keys, "last", "other").distinct()
+    return closed.groupBy(*keys, *[F.col(f"last.{c}").alias(c) for c in within]).agg(F.count(F.lit(1)).alias("triangles"))

@@ -37,6 +37,12 @@ def hot_vertices(degrees: DataFrame, keys: Sequence[str], hot_degree: int,
     )
 
 
+def with_salts(df: DataFrame, hot: DataFrame, keys: Sequence[str], vertex: str, spread: str) -> DataFrame:
+    """Adds a salt from the hash of ``spread``: always 0, but for hot vertices, whose rows it spreads."""
+    salt = F.pmod(F.xxhash64(spread), F.col(SALTS)).cast("int")
+    return _with_salts(df, hot, list(keys), vertex).withColumn(SALT, salt).drop(SALTS)
+
+
 def _with_salts(df: DataFrame, hot: DataFrame, keys: list[str], vertex: str) -> DataFrame:
     lookup = F.broadcast(hot.withColumnRenamed("vertex", vertex))
     return df.join(lookup, keys + [vertex], "left").withColumn(

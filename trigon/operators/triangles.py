@@ -181,24 +181,25 @@ def triangles_per_vertex(edges: DataFrame, keys: Sequence[str] = ("graph_id",))
 
 def triangles_per_edge(edges: DataFrame, keys: Sequence[str] = ("graph_id",)) -> DataFrame:
     """``[*keys, u, v, triangles]``: the support of every canonical edge, 0 allowed."""
-    keys = list(keys)
-    oriented = orient(edges, keys)
-    found = list_in_groups(oriented)
-    sides = F.array(
-        F.struct(F.col("u").alias("u"), F.col("v").alias("v")),
-        F.struct(F.col("u").alias("u"), F.col("w").alias("v")),
-        F.struct(F.col("v").alias("u"), F.col("w").alias("v")),
-    )
-    support = (
-        found.select(*keys, F.inline(sides))
-        .groupBy(*keys, "u", "v")
-        .agg(F.count(F.lit(1)).alias("triangles"))
-    )
+    return edge_support(orient(edges, keys))
+
+
+def edge_support(oriented: Oriented, triangles: DataFrame | None = None) -> DataFrame:
+    """``triangles_per_edge`` of an oriented graph; ``triangles`` are its triangles if already listed."""
+    keys = list(oriented.keys)
+    found = list_in_groups(oriented) if triangles is None else triangles
+    support = triangle_sides(found, keys).groupBy(*keys, "u", "v").agg(F.count(F.lit(1)).alias("triangles"))
     return oriented.canonical.select(*keys, "u", "v").join(support, keys + ["u", "v"], "left").select(
         *keys, "u", "v", F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles")
     )
 
 
+def triangle_sides(triangles: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
+    """``[*keys, u, v, *extra]``: one row for each edge of each triangle ``[*keys, u, v, w, *extra]``."""
+    sides = F.array(*[F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in (("u", "v"), ("u", "w"), ("v", "w"))])
+    return triangles.select(*keys, *extra, F.inline(sides)).select(*keys, "u", "v", *extra)
+
+
 def ordered_wedges(edges: DataFrame, keys: Sequence[str] = ("graph_id",),
                    spark: SparkSession | None = None) -> DataFrame:
     """``[*keys, u, v, w]``: every path ``u - v - w`` with ``u < v < w``.

@@ -19,7 +19,7 @@ from trigon.operators.triangles import (
     list_triangles,
     ordered_wedges as wedge_paths,
     orient,
-    triangles_per_edge as edge_support,
+    triangles_per_edge as triangles_of_edges,
     triangles_per_vertex as vertex_triangles,
     wedge_counts,
 )
@@ -81,7 +81,7 @@ def triangles_per_vertex(spark: SparkSession, root: str) -> DataFrame:
 
 def triangles_per_edge(spark: SparkSession, root: str) -> DataFrame:
     """Triangles through each canonical edge (its support), per table graph."""
-    return edge_support(table_edges(open_tables(spark, root)))
+    return triangles_of_edges(table_edges(open_tables(spark, root)))
 
 
 def ordered_wedges(spark: SparkSession, root: str) -> DataFrame:

@@ -86,3 +86,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet under the shared root and reads it back.
+
+    For loops that build each table from the one before. A checkpointed table
+    still knows what held for its source; over many rounds that knowledge grows
+    until planning takes longer than the work. A table read from files starts anew.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,8 +6,8 @@ from the last committed micro-batch, losing and repeating nothing:
 
 * append-only outputs (quarantines) use Spark's file sink, which
   records each batch's files in its own log and so is exactly-once;
-* running counts and upserts use ``foreachBatch`` into batch-keyed tables
-  (``trigon.streaming.sinks``) that a replayed batch cannot duplicate.
+* running counts and upserts are appended from ``foreachBatch``
+  (``trigon.streaming.sinks``); rows of a batch that runs again are folded into one.
 
 ``trigger`` is passed to ``DataStreamWriter.trigger``; the default processes
 everything that has landed and stops. The ``read_*`` functions give the
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,7 @@ from trigon.functions.hashing import color
 from trigon.operators.edges import with_parse
 from trigon.operators.incremental import closed_by_batch
 from trigon.operators.triangles import count_triangles
-from trigon.streaming.sinks import read_batches, write_batch
+from trigon.streaming.sinks import append_batch, create_table, read_table
 from trigon.streaming.sources import line_stream, pair_stream, use_disk_state
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -36,7 +36,10 @@ FIRST_FILE_SCHEMA = (
     "graph_id BIGINT, u BIGINT, v BIGINT, first STRUCT<undated: BOOLEAN, landed_at: TIMESTAMP, file_id: BIGINT>"
 )
 EDGE_SCHEMA = "graph_id BIGINT, u BIGINT, v BIGINT, batch BIGINT"
-COUNT_SCHEMA = "graph_id BIGINT, edges BIGINT, triangles BIGINT"
+COUNT_SCHEMA = "graph_id BIGINT, batch BIGINT, edges BIGINT, triangles BIGINT"
+ARRIVAL = "arrival STRUCT<undated: BOOLEAN, landed_at: TIMESTAMP, file_id: BIGINT>"
+DATED_EDGE_SCHEMA = f"graph_id BIGINT, u BIGINT, v BIGINT, {ARRIVAL}, batch BIGINT"
+FILE_COUNT_SCHEMA = "graph_id BIGINT, file_id BIGINT, batch BIGINT, new_edges BIGINT, closed_triangles BIGINT"
 LINE_COUNT_SCHEMA = "graph_id BIGINT, lines BIGINT, edges BIGINT"
 MERGE_SCHEMA = "graph_id BIGINT, u BIGINT, v BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"
 
@@ -52,6 +55,12 @@ def _file_sink(df: DataFrame, out: str, name: str, trigger: dict) -> StreamingQu
     )
 
 
+def _table_sink(df: DataFrame, out: str, name: str, table: str, schema: str, trigger: dict, mode: str) -> StreamingQuery:
+    """Appends the rows of every micro-batch to ``table``."""
+    create_table(df.sparkSession, table, schema)
+    return _batch_sink(df, out, name, trigger, mode, lambda rows, _: append_batch(rows, table))
+
+
 def _batch_sink(df: DataFrame, out: str, name: str, trigger: dict, mode: str,
                 handler: Callable[[DataFrame, int], None]) -> StreamingQuery:
     return (
@@ -87,6 +96,12 @@ def _parsed_pairs(parsed: DataFrame, *extra: str) -> DataFrame:
     return good.select("graph_id", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"), *extra)
 
 
+def _first_arrivals(pairs: DataFrame, name: str) -> DataFrame:
+    """Each pair with the first file that held it, by landing time and id; files without a landing time come last."""
+    arrival = F.struct(F.col("landed_at").isNull().alias("undated"), "landed_at", "file_id")
+    return pairs.groupBy("graph_id", "u", "v").agg(F.min(arrival).alias(name))
+
+
 def start_edge_ingest(spark: SparkSession, landing: str, out: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Loads landing edge lines into ``out/first_files``, one row per pair and change.
 
@@ -97,16 +112,14 @@ def start_edge_ingest(spark: SparkSession, landing: str, out: str, trigger: dict
     """
     use_disk_state(spark)
     parsed = _parsed_lines(spark, landing)
-    arrival = F.struct(F.col("landed_at").isNull().alias("undated"), "landed_at", "file_id")
-    first = _parsed_pairs(parsed, "landed_at", "file_id").groupBy("graph_id", "u", "v").agg(F.min(arrival).alias("first"))
-    table = f"{out}/first_files"
+    first = _first_arrivals(_parsed_pairs(parsed, "landed_at", "file_id"), "first")
     return [_quarantine(parsed, out, trigger),
-            _batch_sink(first, out, "edges", trigger, "update", lambda df, batch_id: write_batch(df, table, batch_id))]
+            _table_sink(first, out, "edges", f"{out}/first_files", FIRST_FILE_SCHEMA, trigger, "update")]
 
 
 def read_edge_ingest(spark: SparkSession, out: str) -> DataFrame:
     """``graph_id, u, v, first_file_id``: every pair once, with the file it first arrived in."""
-    rows = read_batches(spark, f"{out}/first_files", FIRST_FILE_SCHEMA)
+    rows = read_table(spark, f"{out}/first_files", FIRST_FILE_SCHEMA)
     return rows.groupBy("graph_id", "u", "v").agg(F.min("first").alias("first")).select(
         "graph_id", "u", "v", F.col("first.file_id").alias("first_file_id")
     )
@@ -120,14 +133,12 @@ def start_line_counts(spark: SparkSession, landing: str, out: str, trigger: dict
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("edges"),
     )
-    table = f"{out}/counts"
-    return [_batch_sink(counts, out, "counts", trigger, "complete",
-                        lambda df, batch_id: write_batch(df, table, batch_id))]
+    return [_table_sink(counts, out, "counts", f"{out}/counts", LINE_COUNT_SCHEMA, trigger, "complete")]
 
 
 def read_line_counts(spark: SparkSession, out: str, graphs: DataFrame) -> DataFrame:
     """``graph_id, lines, edges, bad_lines`` for every graph of ``graphs``."""
-    rows = read_batches(spark, f"{out}/counts", LINE_COUNT_SCHEMA)
+    rows = read_table(spark, f"{out}/counts", LINE_COUNT_SCHEMA)
     latest = rows.groupBy("graph_id").agg(F.max("lines").alias("lines"), F.max("edges").alias("edges"))
     joined = graphs.select("graph_id").join(latest, "graph_id", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
@@ -138,22 +149,24 @@ def read_line_counts(spark: SparkSession, out: str, graphs: DataFrame) -> DataFr
 def _count_handler(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch body: stores the new pairs, then counts the triangles that they close."""
     edges_table, counts_table = f"{out}/edge_log", f"{out}/counts"
+    create_table(spark, counts_table, COUNT_SCHEMA)
 
     def handle(new_pairs: DataFrame, batch_id: int) -> None:
-        write_batch(new_pairs.select("graph_id", "u", "v", F.lit(batch_id).cast("bigint").alias("batch")), edges_table, batch_id)
-        edges = read_batches(spark, edges_table, EDGE_SCHEMA, upto=batch_id)
-        new = edges.where(F.col("batch") == batch_id)
+        batch = F.lit(batch_id).cast("bigint").alias("batch")
+        append_batch(new_pairs.select("graph_id", "u", "v", batch), edges_table)
+        edges = read_table(spark, edges_table, EDGE_SCHEMA)
+        new = edges.where(F.col("batch") == batch_id).distinct()
         # In the first batch every edge is new: that is an ordinary count.
         closed = closed_by_batch(edges, batch_id) if batch_id else count_triangles(new.select("graph_id", "u", "v"))
         sizes = new.groupBy("graph_id").agg(F.count(F.lit(1)).alias("edges"))
         triangles = F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles")
-        write_batch(sizes.join(closed, "graph_id", "left").select("graph_id", "edges", triangles), counts_table, batch_id)
+        append_batch(sizes.join(closed, "graph_id", "left").select("graph_id", batch, "edges", triangles), counts_table)
 
     return handle
 
 
 def _total_counts(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, f"{out}/counts", COUNT_SCHEMA)
+    rows = read_table(spark, f"{out}/counts", COUNT_SCHEMA).distinct()
     return rows.groupBy("graph_id").agg(F.sum("edges").alias("edges"), F.sum("triangles").alias("triangles"))
 
 
@@ -180,6 +193,57 @@ def read_triangle_counts(spark: SparkSession, out: str, graphs: DataFrame) -> Da
     )
 
 
+def _file_handler(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body: stores pairs not seen before with the file that brought them, and counts what each file closes."""
+    edges_table, counts_table = f"{out}/dated_edges", f"{out}/file_counts"
+    create_table(spark, edges_table, DATED_EDGE_SCHEMA)
+    create_table(spark, counts_table, FILE_COUNT_SCHEMA)
+
+    def handle(pairs: DataFrame, batch_id: int) -> None:
+        pair = ["graph_id", "u", "v"]
+        earlier = read_table(spark, edges_table, DATED_EDGE_SCHEMA).where(F.col("batch") < batch_id)
+        first = _first_arrivals(pairs, "arrival").join(earlier, pair, "left_anti")
+        append_batch(first.select(*pair, "arrival", F.lit(batch_id).cast("bigint").alias("batch")), edges_table)
+        edges = read_table(spark, edges_table, DATED_EDGE_SCHEMA)
+        new = edges.where(F.col("batch") == batch_id).distinct()
+        sizes = new.groupBy("graph_id", "arrival", "batch").agg(F.count(F.lit(1)).alias("new_edges"))
+        closed = closed_by_batch(edges, batch_id, within=["arrival"])
+        # Undated files have a null in their arrival, which a join has to take as equal.
+        same = [sizes.graph_id == closed.graph_id, sizes.arrival.eqNullSafe(closed.arrival)]
+        triangles = F.coalesce(closed.triangles, F.lit(0)).cast("bigint").alias("closed_triangles")
+        counts = sizes.join(closed, same, "left").select(sizes.graph_id, sizes.arrival.file_id.alias("file_id"), "batch", "new_edges", triangles)
+        append_batch(counts, counts_table)
+
+    return handle
+
+
+def start_file_triangles(spark: SparkSession, landing: str, out: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
+    """Counts, for every landing file, the pairs that are new to its graph and the triangles that they close.
+
+    Triangles closed by earlier files are never counted again. A triangle
+    belongs to the file that brings its last pair. How files are grouped into
+    micro-batches changes nothing as long as they arrive in landing order; a late
+    file counts as coming after all that were there before it.
+    """
+    parsed = _parsed_lines(spark, landing)
+    pairs = _parsed_pairs(parsed, "landed_at", "file_id")
+    return [_quarantine(parsed, out, trigger),
+            _batch_sink(pairs, out, "files", trigger, "append", _file_handler(spark, out))]
+
+
+def read_file_triangles(spark: SparkSession, out: str, files: DataFrame) -> DataFrame:
+    """``graph_id, file_id, new_edges, closed_triangles, total_triangles`` for every file of ``files``.
+
+    ``files`` has ``graph_id``, ``file_id`` and ``landed_at``. The total is that of
+    the graph's files up to this one, by landing time and id.
+    """
+    counts = read_table(spark, f"{out}/file_counts", FILE_COUNT_SCHEMA).distinct()
+    per_file = counts.groupBy("graph_id", "file_id").agg(F.sum("new_edges").alias("new_edges"), F.sum("closed_triangles").alias("closed_triangles"))
+    so_far = Window.partitionBy("graph_id").orderBy(F.asc_nulls_last("landed_at"), "file_id").rowsBetween(Window.unboundedPreceding, 0)
+    filled = files.join(per_file, ["graph_id", "file_id"], "left").na.fill(0, ["new_edges", "closed_triangles"])
+    return filled.select("graph_id", "file_id", "new_edges", "closed_triangles", F.sum("closed_triangles").over(so_far).alias("total_triangles"))
+
+
 def _canonical_rows(pairs: DataFrame) -> DataFrame:
     src, dst = F.col("src"), F.col("dst")
     return pairs.where(src.isNotNull() & dst.isNotNull() & (src != dst)).select(
@@ -231,15 +295,13 @@ def start_pair_merge(spark: SparkSession, landing: str, out: str,
     merged = _canonical_rows(pairs).groupBy("graph_id", "u", "v").agg(
         F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
     )
-    table = f"{out}/updates"
-    upserts = _batch_sink(merged, out, "merge", trigger, "update",
-                          lambda df, batch_id: write_batch(df, table, batch_id))
+    upserts = _table_sink(merged, out, "merge", f"{out}/updates", MERGE_SCHEMA, trigger, "update")
     return [quarantine, upserts]
 
 
 def read_pair_merge(spark: SparkSession, out: str) -> DataFrame:
     """The merged table: every batch's updates folded by min and max."""
-    rows = read_batches(spark, f"{out}/updates", MERGE_SCHEMA)
+    rows = read_table(spark, f"{out}/updates", MERGE_SCHEMA)
     return rows.groupBy("graph_id", "u", "v").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )

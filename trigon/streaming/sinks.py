@@ -1,45 +1,26 @@
-"""Batch-keyed tables written from ``foreachBatch``.
+"""Tables that grow with every micro-batch, written from ``foreachBatch``.
 
-A micro-batch may run again after a failure, with the same ``batch_id`` and
-the same rows. Each run writes a new ``batch=<id>/attempt=<stamp>`` folder
-(never overwriting), and readers take one attempt per batch, the earliest.
-An attempt that died midway lacks Spark's ``_SUCCESS`` file and is passed over.
+Batches are appended by Spark's ordinary Parquet writer. After a failure the last
+micro-batch runs again, with the same ``batch_id`` and the same rows, so a table
+may hold a batch's rows twice. Every row says which batch or key it belongs to,
+and readers fold repeated rows into one: a minimum, a maximum or ``distinct``.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from trigon.sources.snapshots import complete_folders
-
-BATCH = "batch"
-ATTEMPT = "attempt"
-
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows as a new attempt of batch ``batch_id``."""
-    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(
-        f"{table.rstrip('/')}/{BATCH}={batch_id:012d}/{ATTEMPT}={stamp}"
-    )
+def create_table(spark: SparkSession, table: str, schema: str) -> None:
+    """Writes an empty table unless there is one, so that it can be read before the first batch."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(table)
 
 
-def committed_batches(spark: SparkSession, table: str) -> dict[int, str]:
-    """Batch id -> folder of its earliest complete attempt."""
-    chosen: dict[int, str] = {}
-    for folder in complete_folders(spark, f"{table.rstrip('/')}/{BATCH}=*/{ATTEMPT}=*"):
-        batch_id = int(folder.rsplit(f"/{BATCH}=", 1)[1].split("/", 1)[0])
-        chosen.setdefault(batch_id, folder)
-    return chosen
+def append_batch(df: DataFrame, table: str) -> None:
+    """Adds one micro-batch's rows."""
+    df.write.mode("append").parquet(table)
 
 
-def read_batches(spark: SparkSession, table: str, schema: str, upto: int | None = None) -> DataFrame:
-    """Rows of every committed batch (one attempt each), up to ``upto`` inclusive."""
-    chosen = committed_batches(spark, table)
-    paths = [p for b, p in sorted(chosen.items()) if upto is None or b <= upto]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All rows so far; those of a repeated batch are there more than once."""
+    return spark.read.schema(schema).parquet(table)
