@@ -110,6 +110,8 @@ def _closing_arrays(oriented: Oriented, edges: DataFrame, group_keys: Sequence[s
     edges = edges.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     ranked = F.sort_array(F.collect_list(F.struct("y_degree", "y")))
     out = edges.groupBy(*gkeys, "x").agg(ranked.alias("_ranked")).select(*gkeys, "x", F.col("_ranked.y").alias("_out"))
+    # Both sides of the closing join read these arrays; stored, they are built once.
+    out = session.materialize(out)
     head = out.select(*gkeys, F.col("x").alias("y"), F.col("_out").alias("ny"))
     # Exploding each tail's array gives back its edges with N+(x) attached,
     # so no join on x is needed; only tails with two out-edges can close.
