@@ -21,6 +21,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from trigon.llm.frames import documents, extended, hash_bucket, parts_for
 
@@ -36,14 +37,21 @@ LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 PLAIN_TEXT = re.compile(rf"[\n\x20-\x7e{LATIN}]*")
 PLAIN_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+")
 CACHED_WORDS = 400_000
+LONG_WORD = 1000
+"""From this length on, a word or run of white space is left to the slower library, which takes any length."""
 
 
-def byte_pair_encoder(ranks_file: str) -> Callable[[str], bytes]:
+def byte_pair_encoder(vocabulary: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian 32-bit integers.
 
+    ``vocabulary`` is a path without its ending; ``.json`` defines the ids and
+    the special tokens, ``.tiktoken`` holds the same ranks for a faster library.
     Words repeat, so the ids of the first CACHED_WORDS different ones are kept as bytes.
     """
-    with open(ranks_file, "rb") as file:
+    tokenizer = Tokenizer.from_file(f"{vocabulary}.json")
+    special = {token.content: np.array([i], "<u4").tobytes() for i, token in tokenizer.get_added_tokens_decoder().items()}
+    special_tokens = re.compile("|".join(map(re.escape, special)) or "(?!)")
+    with open(f"{vocabulary}.tiktoken", "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     encode_word = encoding.encode_ordinary
@@ -52,7 +60,7 @@ def byte_pair_encoder(ranks_file: str) -> Callable[[str], bytes]:
 
     class Cache(dict):
         def __missing__(self, word: str) -> bytes:
-            ids = encode_word(word)
+            ids = encode_word(word) if len(word) < LONG_WORD else tokenizer.encode(word, add_special_tokens=False).ids
             ids = pack_ids[len(ids)](*ids) if len(ids) < len(pack_ids) else np.array(ids, "<u4").tobytes()
             if len(self) < CACHED_WORDS and len(word) < 64:
                 self[word] = ids
@@ -60,28 +68,35 @@ def byte_pair_encoder(ranks_file: str) -> Callable[[str], bytes]:
 
     cache = Cache()
 
-    def encode(text: str) -> bytes:
+    def encode_ordinary(text: str) -> bytes:
         split = PLAIN_SPLIT.findall if PLAIN_TEXT.fullmatch(text) else words
         return b"".join(map(cache.__getitem__, split(text)))
 
+    def encode(text: str) -> bytes:
+        out, end = [], 0
+        for found in special_tokens.finditer(text):
+            out += [encode_ordinary(text[end : found.start()]), special[found[0]]]
+            end = found.end()
+        return b"".join((*out, encode_ordinary(text[end:])))
+
     return encode
 
 
 _encoders: dict[str, Callable[[str], bytes]] = {}
 
 
-def _encoder(ranks_file: str) -> Callable[[str], bytes]:
+def _encoder(vocabulary: str) -> Callable[[str], bytes]:
     """One encoder per Python worker and vocabulary."""
-    if ranks_file not in _encoders:
-        _encoders[ranks_file] = byte_pair_encoder(ranks_file)
-    return _encoders[ranks_file]
+    if vocabulary not in _encoders:
+        _encoders[vocabulary] = byte_pair_encoder(vocabulary)
+    return _encoders[vocabulary]
 
 
-def _piece_rows(ranks_file: str, capacity: int, end_token: int):
+def _piece_rows(vocabulary: str, capacity: int, end_token: int):
     end = np.array([end_token], "<u4").tobytes()
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks_file)
+        encode = _encoder(vocabulary)
         for batch in batches:
             ids, piece, start, tokens, size = [], [], [], [], 0
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -110,7 +125,7 @@ def _piece_batch(ids: list, piece: list, start: list, tokens: list) -> pa.Record
 
 
 def token_pieces(
-    docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end_token: int = END_TOKEN
+    docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_token: int = END_TOKEN
 ) -> DataFrame:
     """Tokenises whole texts, adds ``end_token`` and cuts what exceeds ``capacity``.
 
@@ -119,7 +134,7 @@ def token_pieces(
     (little-endian unsigned 32-bit) and ``length``. A null text is an empty one.
     """
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _piece_rows(ranks_file, capacity, end_token), "doc_id long, piece int, start long, token_ids binary"
+        _piece_rows(vocabulary, capacity, end_token), "doc_id long, piece int, start long, token_ids binary"
     )
     return pieces.withColumn("length", (F.octet_length("token_ids") / 4).cast("long"))
 
@@ -174,11 +189,11 @@ def pack_pieces(pieces: DataFrame, blocks: int, capacity: int = CAPACITY) -> Dat
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Places every document's pieces in sequences, with a CRC-32 of each piece's token ids.
 
-    ``tokenizer_dir`` holds the vocabulary ``byte_bpe_50k.tiktoken`` on every
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``byte_bpe_50k.tiktoken`` on every
     machine; by default the folder named by the environment variable TOKENIZER_DIR.
     """
-    ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(docs, ranks_file).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    pieces = token_pieces(docs, vocabulary).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return pack_pieces(pieces, parts_for(docs.count(), BLOCK_DOCUMENTS))
 
 
