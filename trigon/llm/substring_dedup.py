@@ -181,7 +181,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = SIZE, anchor_words: in
     )
     around = texts.join(of_document, ["doc_id", "text_part"]).select("doc_id", "text_part", "text", "anchors")
     windows = stored(around.mapInArrow(_window_rows(size, anchor_words), ids), "windows")
-    index = windows.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
+    # A document has each of its windows once, so only windows counted twice can stand in two of them.
+    index = windows.groupBy("hash").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).where("n > 1")
     found = (
         windows.join(index.select("hash", "source"), "hash")
         .where("source < doc_id")
