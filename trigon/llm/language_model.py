@@ -34,7 +34,10 @@ SHORT = 3
 PART_SEQUENCES = 1 << 18
 """About so many sequences are scored in one part of the trie."""
 
-CHUNK_DOCUMENTS = 4096
+CHUNK_BYTES = 48 << 20
+"""Documents are scored in chunks of about so much text. The larger a chunk, the more often its words and sequences repeat in it."""
+
+MERGED_BLOCKS = 16
 END = 255
 """Marks the end of a text, and what comes before its start; UTF-8 never has this byte."""
 
@@ -67,6 +70,10 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first)
 
 
+def _all_merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return _merged(*map(np.concatenate, zip(*parts, strict=True)))
+
+
 class Level(NamedTuple):
     """Sequences of one length with counts; contexts with totals, distinct bytes, and the count of those bytes one level down."""
 
@@ -156,7 +163,9 @@ def _vocabulary(chunk: pa.Table) -> pa.Table:
         for parts, (keys, begins) in zip(found, ((tokens, bounds), byte_sequences(data, offsets)), strict=True):
             sizes = np.diff(begins)
             parts.append(_merged(keys, np.repeat(training[row : row + len(sizes)], sizes).astype(np.int64)))
-    (tokens, known), (sequences, seen) = (_merged(*map(np.concatenate, zip(*parts, strict=True))) for parts in found)
+            if len(parts) > MERGED_BLOCKS:
+                parts[:] = [_all_merged(parts)]
+    (tokens, known), (sequences, seen) = map(_all_merged, found)
     return pa.table(
         {
             "chunk": np.full(len(tokens) + len(sequences), chunk["chunk"][0].as_py(), np.int32),
@@ -195,7 +204,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     (word model, add-one smoothed) and ``score`` (byte model), both as log10
     probabilities.
     """
-    chunks = parts_for(docs.count(), CHUNK_DOCUMENTS)
+    chunks = parts_for(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, CHUNK_BYTES)
     texts = docs.select(hash_bucket(chunks, F.col("doc_id"), text_key()).alias("chunk"), "doc_id", "text", "held_out")
     # A chunk asks for each of its different words and sequences once, however often they occur in it.
     asked = stored(texts.groupBy("chunk").applyInArrow(_vocabulary, "chunk int, is_token boolean, key long, n long"), "vocabulary")
