@@ -198,6 +198,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = PERCENT, seed: i
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10)
     noise = F.floor(-1000 * F.ln(-F.ln((draw.cast("double") + 0.5) / (1 << 32))))
     scored = weighed.select("doc_id", "n_features", "weight", (F.col("weight") + noise).alias("score"), (F.col("n_words") >= LEAST_WORDS).alias("fit"))
+    # Stored, as a sort over all partitions looks at its input twice.
+    scored = stored(scored, "weights")
     # Sorted over all partitions, a row's number within its partition and the sizes of those before it give its rank.
     ordered = scored.orderBy(F.desc("fit"), F.desc("score"), F.asc_nulls_last("doc_id"))
     placed = stored(ordered.withColumn("place", F.monotonically_increasing_id()), "scores")
