@@ -27,6 +27,9 @@ from trigon.llm.words import distinct, hash_words, shingle_hashes, text_blocks
 SIZE = 20
 ANCHOR_WORDS = 6
 
+TEXT_PARTS = 256
+"""Rows that share an id are spread over so many groups. The number goes along with every window, so one byte has to do."""
+
 _FIRST_ID = -(1 << 63)
 """Stands for a missing doc_id, which comes before all others."""
 
@@ -158,7 +161,7 @@ def _order_id(doc_id: str = "doc_id") -> Column:
 
 def _text_part(text: str) -> Column:
     """A small hash of the text. It spreads rows that share an id; what texts with the same one find is shared safely."""
-    return F.pmod(text_key(text), F.lit(4096)).cast("int")
+    return F.pmod(text_key(text), F.lit(TEXT_PARTS)).cast("int")
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = SIZE, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
@@ -175,7 +178,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = SIZE, anchor_words: in
     texts = docs.select(_order_id().alias("doc_id"), _text_part("text").alias("text_part"), "text")
     ids = "doc_id long, text_part int, hash long"
     anchors = stored(texts.mapInArrow(_anchor_rows(size, anchor_words), ids + ", repeats boolean"), "anchors")
-    repeated = anchors.groupBy("hash").agg(F.count("*").alias("n"), F.max("repeats").alias("repeats")).where("n > 1 or repeats")
+    places = F.sum(F.when(F.col("repeats"), 2).otherwise(1)).alias("places")
+    repeated = anchors.groupBy("hash").agg(places).where("places > 1")
     of_document = (
         anchors.join(repeated.select("hash"), "hash").groupBy("doc_id", "text_part").agg(F.collect_set("hash").alias("anchors"))
     )
