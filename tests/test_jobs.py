@@ -11,7 +11,7 @@ from trigon import session
 from trigon.operators.edges import bad_lines, canonical_edges, parse_edges
 from trigon.operators.estimate import estimate_by_buckets, estimate_by_colors, floor_mean
 from trigon.operators.sampling import bucket_edges, trial_blocks, trial_params
-from trigon.operators.triangles import count_in_groups, orient
+from trigon.operators.triangles import by_tail, count_in_groups, orient, out_neighbors
 from trigon.plans import edge_jobs, estimator_jobs, ingest, reports, triangle_jobs
 from trigon.plans.ingest import SEEN_EDGES, merge_into_edge_table, read_edge_table
 from trigon.plans.reports import SWEEP_GRID, report_on_files, sweep_trials
@@ -188,7 +188,7 @@ def test_trials_expand_after_the_only_shuffle_of_the_edges(spark, sf_small):
     t = tables(spark, sf_small)
     oriented = orient(canonical_edges(t.edge_pairs()))
     trials = trial_params(spark, 3, 7).withColumn("colors", F.lit(2)).withColumn("seed", F.lit(7))
-    plan = _plan(estimate_by_buckets(oriented, t.graph_ids(), trials)).splitlines()
+    plan = _plan(out_neighbors(bucket_edges(by_tail(oriented), trials), ["graph_id", "run", "grp"])).splitlines()
     # Below each per-tail aggregate, the trial cross join must come before any exchange.
     aggregates = [i for i, ln in enumerate(plan) if "ObjectHashAggregate" in ln]
     assert aggregates

@@ -84,8 +84,7 @@ def by_tail(oriented: Oriented) -> DataFrame:
     with a broadcast trial table (which keeps the partitioning of its big
     side): the estimators shuffle ``m`` edges once instead of ``m`` times
     the number of trials. A tail has at most ``sqrt(2m)`` out-edges, so no
-    partition key is a hub. The explicit null filter keeps the plans of both
-    sides of the closing join identical, so Spark reuses this exchange.
+    partition key is a hub.
 
     The partition count is given explicitly (``trigon.tailPartitions``,
     by default ``spark.sql.shuffle.partitions``): adaptive execution would
@@ -94,8 +93,13 @@ def by_tail(oriented: Oriented) -> DataFrame:
     """
     keys = list(oriented.keys)
     partitions = session.tail_partitions(oriented.edges.sparkSession)
-    edges = oriented.edges.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return edges.repartition(partitions, *keys, "x")
+    return oriented.edges.repartition(partitions, *keys, "x")
+
+
+def out_neighbors(edges: DataFrame, gkeys: Sequence[str]) -> DataFrame:
+    """``[*gkeys, x, _out]``: each tail's heads in every group, sorted like the orientation, by (degree, id)."""
+    ranked = F.sort_array(F.collect_list(F.struct("y_degree", "y")))
+    return edges.groupBy(*gkeys, "x").agg(ranked.alias("_ranked")).select(*gkeys, "x", F.col("_ranked.y").alias("_out"))
 
 
 def _closing_arrays(oriented: Oriented, edges: DataFrame, group_keys: Sequence[str]) -> DataFrame:
@@ -107,11 +111,8 @@ def _closing_arrays(oriented: Oriented, edges: DataFrame, group_keys: Sequence[s
     """
     keys = list(oriented.keys)
     gkeys = keys + list(group_keys)
-    edges = edges.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    ranked = F.sort_array(F.collect_list(F.struct("y_degree", "y")))
-    out = edges.groupBy(*gkeys, "x").agg(ranked.alias("_ranked")).select(*gkeys, "x", F.col("_ranked.y").alias("_out"))
     # Both sides of the closing join read these arrays; stored, they are built once.
-    out = session.materialize(out)
+    out = session.materialize(out_neighbors(edges, gkeys))
     head = out.select(*gkeys, F.col("x").alias("y"), F.col("_out").alias("ny"))
     # Exploding each tail's array gives back its edges with N+(x) attached,
     # so no join on x is needed; only tails with two out-edges can close.
