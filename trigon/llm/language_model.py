@@ -34,7 +34,7 @@ SHORT = 3
 PART_SEQUENCES = 1 << 18
 """About so many sequences are scored in one part of the trie."""
 
-CHUNK_BYTES = 48 << 20
+CHUNK_BYTES = 32 << 20
 """Documents are scored in chunks of about so much text. The larger a chunk, the more often its words and sequences repeat in it."""
 
 MERGED_BLOCKS = 16
