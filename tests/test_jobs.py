@@ -17,6 +17,7 @@ from trigon.plans.ingest import SEEN_EDGES, merge_into_edge_table, read_edge_tab
 from trigon.plans.reports import SWEEP_GRID, report_on_files, sweep_trials
 from trigon.sources.snapshots import read_snapshot, write_snapshot
 from trigon.sources.tables import tables
+from trigon.sources.text import read_lines, write_lines
 
 
 def co_purchase(spark, folder):
@@ -269,3 +270,9 @@ def test_settings_that_cannot_run_are_written_with_the_reason(spark, sf_small, t
     written = read_snapshot(spark, skipped)
     assert written.where("reason IS NULL").isEmpty()
     assert sorted(r.config_id for r in written.collect()) == sorted(r.config_id for r in checked.collect())
+
+
+def test_folder_names_keep_their_zeros(spark, tmp_path):
+    out = str(tmp_path / "lists")
+    write_lines(spark.createDataFrame([("007", "1,2"), ("7", "3,4")], "dataset string, value string"), out, ["dataset"])
+    assert {tuple(r) for r in read_lines(spark, out, "dataset STRING").select("dataset", "value").collect()} == {("007", "1,2"), ("7", "3,4")}

@@ -98,7 +98,7 @@ def edge_list_write(spark: SparkSession, root: str, out: str | None = None) -> D
     names = t.graphs().select("graph_id", F.col("name").alias("dataset"))
     lines = edge_text(table_side.unionByName(text_side), ["graph_id"]).join(names, "graph_id")
     write_lines(lines, out, partition_by=["dataset"])
-    return read_lines(spark, out).select(F.col("dataset").cast("string"), "value")
+    return read_lines(spark, out, "dataset STRING").select("dataset", "value")
 
 
 def edge_list_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

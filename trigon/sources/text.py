@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path``; partition folders become columns."""
-    return spark.read.format("text").load(path)
+def read_lines(spark: SparkSession, path: str, folders: str | None = None) -> DataFrame:
+    """Every line of the text files under ``path``; partition folders become columns.
+
+    ``folders`` gives these columns their types, as in ``"dataset STRING"``. Without
+    it, Spark guesses them, and a folder named 007 comes back as 7.
+    """
+    reader = spark.read.format("text")
+    return (reader.schema(f"value STRING, {folders}") if folders else reader).load(path)
 
 
 def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
