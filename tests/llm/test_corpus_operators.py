@@ -200,11 +200,31 @@ def test_text_statistics_equal_brute_force(docs_of):
 
 
 def test_thresholds_follow_the_group(docs_of):
-    usual = [(i, " ".join(prose(i, 100))) for i in range(20)]
-    noisy = (50, " ".join(w + "###" for w in prose(50, 100)))
-    statistics = text_statistics(docs_of([*usual, noisy]))
-    kept = {r.doc_id: r.kept for r in judged(statistics, adaptive_thresholds(statistics)).collect()}
-    assert not kept.pop(50) and all(kept.values())
+    """Code uses many symbols, news none: the same text is usual in one source and not in the other."""
+    pick = random.Random(4)
+    marked = {i: " ".join(w + "#" * (pick.random() < 0.4) for w in prose(i, 80 + i % 60)) for i in range(400)}
+    plain = {i: " ".join(prose(i, 80 + i % 60)) for i in range(400)}
+    rows = [(i, marked[i]) for i in range(200)] + [(i, plain[i]) for i in range(200, 400)] + [(400, marked[250]), (401, marked[251]), (402, plain[252])]
+    source = F.when(F.col("doc_id") < 200, "code").when(F.col("doc_id") <= 400, "news").when(F.col("doc_id") == 401, F.lit(None)).otherwise("rare")
+    statistics = text_statistics(docs_of(rows).withColumn("source", source))
+    limits = adaptive_thresholds(statistics)
+    found = {r.of_source: r for r in limits.collect()}
+    assert found["code"].max_symbols > found["news"].max_symbols + 1
+    # Sources with one document each are judged by their language.
+    assert found[None][2:] == found["rare"][2:] != found["news"][2:]
+    kept = {r.doc_id: r.kept for r in judged(statistics, limits).collect()}
+    assert [i for i, k in kept.items() if not k] == [400]
+
+
+def test_limits_come_from_the_quartiles_of_the_group(docs_of):
+    rows = [(i, " ".join(prose(i, 60 + i % 90))) for i in range(300)]
+    statistics = text_statistics(docs_of([*rows, (900, "short text"), (901, "again and " * 60)]))
+    lengths = [sum(map(len, t.split())) / len(t.split()) for _, t in rows]
+    low, high = np.quantile(lengths, [0.25, 0.75])
+    limits = adaptive_thresholds(statistics)
+    assert limits.first().max_word_length == pytest.approx(high + 3 * (high - low), abs=0.02)
+    failed = {r.doc_id for r in judged(statistics, limits).where("base_failed").collect()}
+    assert failed == {900, 901}
 
 
 def test_secrets_are_found_with_their_places(docs_of):
@@ -238,5 +258,6 @@ def test_empty_tables(docs_of, spark):
     docs = docs_of([]).select("doc_id", "text", "lang", "source", "n_chars")
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert line_dedup_stage(docs).isEmpty() and keep_one_of_each(docs).isEmpty() and drop_contaminated(docs, benchmark).isEmpty()
-    assert remove_repeated_passages(docs).isEmpty() and find_secrets(docs).isEmpty() and text_statistics(docs).isEmpty()
+    assert remove_repeated_passages(docs).isEmpty() and find_secrets(docs).isEmpty()
+    assert judged(text_statistics(docs), adaptive_thresholds(text_statistics(docs))).isEmpty()
     assert score_documents(docs.select("doc_id", "text", F.lit(False).alias("held_out"))).isEmpty()
