@@ -17,7 +17,7 @@ from trigon.llm.line_dedup import drop_shared_lines, line_dedup_stage
 from trigon.llm.ngram_join import keep_one_of_each, near_duplicates
 from trigon.llm.packing import sum_of_squares_places
 from trigon.llm.quality_rules import adaptive_thresholds, judged, text_statistics
-from trigon.llm.secrets import find_secrets
+from trigon.llm.secrets import RULES, find_secrets
 from trigon.llm.substring_dedup import remove_repeated_passages
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "Né", "tu", "ra") for b in ("so", "ten", "vi", "dor", "ß", "lum")]
@@ -234,6 +234,27 @@ def test_secrets_are_found_with_their_places(docs_of):
     assert found == {0: [("assign", 2, 28)], 1: [], 2: [("access", 0, 20), ("hex", 21, 37), ("assign", 38, 63), ("hex", 46, 63)], 3: [], 4: []}
 
 
+def test_secrets_equal_a_plain_search(docs_of):
+    """Made-up scraps of credentials in random order, each rule searched for in the whole text."""
+    pick = random.Random(11)
+    scraps = ["token", "Secret", "api_key", "apikey", "passwd", "=", ":", " ", "  ", '"', "'", "\n", "é", "AKIA", "Z9Q", "0123456789abcdef"]
+    scraps += ["ab12", "eyJ", ".", "gh", "ghp_", "x" * 20, "A1" * 19, "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "_", "short"]
+    texts = ["".join(pick.choices(scraps, k=pick.randrange(2, 60))) for _ in range(1500)]
+    texts += ["".join(texts), "\n".join(["é " + "0a" * 20] * 3000)]
+    found = find_secrets(docs_of(enumerate(texts))).select("doc.doc_id", "secrets").collect()
+    kinds = set()
+    for doc_id, secrets in found:
+        expected = [
+            (m.start(), number, m.end())
+            for number, rule in enumerate(RULES)
+            for m in re.finditer(rule.pattern, texts[doc_id], rule.flags)
+            if len(m[rule.group]) >= rule.least
+        ]
+        assert [tuple(s) for s in secrets] == [(RULES[n].kind, s, e) for s, n, e in sorted(expected)]
+        kinds |= {s.kind for s in secrets}
+    assert len(found) == len(texts) and len(kinds) >= 5
+
+
 def test_repeated_passages_equal_brute_force(docs_of):
     rows = sorted(odd_rows(), key=lambda r: (r[0] is not None, r[0] or 0))
     found = remove_repeated_passages(docs_of(rows)).select("doc.doc_id", "kept_text", "n_removed").collect()

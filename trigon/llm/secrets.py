@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from re import _constants as op
-from re import _parser
 from typing import NamedTuple
 
 import numpy as np
@@ -24,36 +22,48 @@ from trigon.llm.frames import documents, extended, packed
 
 
 class Rule(NamedTuple):
-    """``core`` is what the automaton looks for; ``pattern`` gives the span, whose ``group`` has ``least`` characters or more.
+    """``cores`` are what the automaton looks for; ``pattern`` gives the span, whose ``group`` has ``least`` characters or more.
 
-    A core is a short part that every match begins with. Long counted repeats of
-    several rules would multiply the states.
+    A core is a short part that a match begins with, without groups or branches.
+    Long counted repeats of several rules would multiply the states.
     """
 
     kind: str
-    core: str
+    cores: tuple[str, ...]
     pattern: str
     group: int
     least: int
     flags: int = re.ASCII
 
 
-_ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_NAMES = ("password", "passwd", "secret", "token", "api_?key")
+_GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
+_KEY_HEADER = "-----BEGIN [A-Z ]*PRIVATE KEY-----"
 # The first three kinds are always reported in this order; the others add well-known token formats.
 RULES = (
-    Rule("assign", _ASSIGN + "[A-Za-z0-9+/_.=-]", _ASSIGN + "([A-Za-z0-9+/_.=-]+)", 2, 12, re.ASCII | re.IGNORECASE),
-    Rule("access", "AKIA[A-Z0-9]", "AKIA[A-Z0-9]+", 0, 18),
-    Rule("hex", "[0-9a-f]{16}", "[0-9a-f]+", 0, 16),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
-    Rule("web_token", "eyJ[A-Za-z0-9_-]", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 24),
-    Rule("host_token", "gh[opsur]_[A-Za-z0-9]", "gh[opsur]_[A-Za-z0-9]+", 0, 40),
+    Rule(
+        "assign",
+        tuple(name + _GIVEN + "[A-Za-z0-9+/_.=-]" for name in _NAMES),
+        f"({'|'.join(_NAMES)}){_GIVEN}([A-Za-z0-9+/_.=-]+)",
+        2,
+        12,
+        re.ASCII | re.IGNORECASE,
+    ),
+    Rule("access", ("AKIA[A-Z0-9]",), "AKIA[A-Z0-9]+", 0, 18),
+    Rule("hex", ("[0-9a-f]{16}",), "[0-9a-f]+", 0, 16),
+    Rule("private_key", (_KEY_HEADER,), _KEY_HEADER, 0, 1),
+    Rule("web_token", ("eyJ[A-Za-z0-9_-]",), r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 24),
+    Rule("host_token", ("gh[opsur]_[A-Za-z0-9]",), "gh[opsur]_[A-Za-z0-9]+", 0, 40),
 )
 
 LANE_BYTES = 1024
 
+_STEP = re.compile(r"(\[[^\]]+\]|\\x[0-9A-Fa-f]{2}|[^\\*?+{}()|.])([*?+]|\{\d+\})?")
+"""One step of a core: the characters that it takes, and how often."""
+
 
 class _Nfa:
-    """Thompson's construction from Python's own parse of a regular expression."""
+    """Thompson's construction: a chain of states for every core."""
 
     def __init__(self) -> None:
         self.empty: list[list[int]] = []
@@ -64,56 +74,24 @@ class _Nfa:
         self.moves.append(None)
         return len(self.empty) - 1
 
-    def add(self, items, start: int, fold: bool) -> int:
-        """Appends a parsed sequence after ``start`` and returns its last state."""
-        for what, value in items:
-            if what is op.SUBPATTERN:
-                start = self.add(value[3], start, fold)
-            elif what is op.BRANCH:
-                end = self.state()
-                for branch in value[1]:
-                    self.empty[self.add(branch, self._after(start), fold)].append(end)
-                start = end
-            elif what is op.MAX_REPEAT:
-                least, most, body = value
-                for _ in range(least):
-                    start = self.add(body, start, fold)
-                if most is op.MAXREPEAT:
-                    loop = self._after(start)
-                    self.empty[self.add(body, loop, fold)].append(loop)
-                    start = self._after(loop)
-                else:
-                    end = self.state()
-                    for _ in range(most - least):
-                        self.empty[start].append(end)
-                        start = self.add(body, self._after(start), fold)
+    def add(self, core: str, start: int, flags: int) -> int:
+        """Appends a core after ``start`` and returns its last state."""
+        steps = list(_STEP.finditer(core))
+        if "".join(step[0] for step in steps) != core:
+            raise ValueError(f"not supported in a core: {core}")
+        for characters, repeat in (step.groups("") for step in steps):
+            members = np.array([byte < 128 and re.fullmatch(characters, chr(byte), flags) is not None for byte in range(256)])
+            for _ in range(int(repeat[1:-1]) if repeat[:1] == "{" else 1):
+                here, end = self.state(), self.state()
+                self.empty[start].append(here)
+                self.moves[here] = (members, end)
+                if repeat in ("*", "?"):
                     self.empty[start].append(end)
-                    start = end
-            else:
-                here, end = self._after(start), self.state()
-                self.moves[here] = (self._members(what, value, fold), end)
+                if repeat in ("*", "+"):
+                    self.empty[end].append(here)
                 start = end
         return start
 
-    def _after(self, start: int) -> int:
-        self.empty[start].append(self.state())
-        return len(self.empty) - 1
-
-    @staticmethod
-    def _members(what, value, fold: bool) -> np.ndarray:
-        members = np.zeros(256, bool)
-        for kind, item in [(what, value)] if what is op.LITERAL else value:
-            if kind is op.LITERAL:
-                members[item] = True
-            elif kind is op.RANGE:
-                members[item[0] : item[1] + 1] = True
-            else:
-                raise ValueError(f"not supported in a rule: {kind}")
-        if fold:
-            either = members[65:91] | members[97:123]
-            members[65:91] = members[97:123] = either
-        return members
-
     def closure(self, states: Iterable[int]) -> frozenset[int]:
         found, todo = set(states), list(states)
         while todo:
@@ -139,8 +117,8 @@ def compile_rules(rules: tuple[Rule, ...] = RULES) -> Automaton:
     start = nfa.state()
     ends = {}
     for number, rule in enumerate(rules):
-        first = nfa._after(start)
-        ends[nfa.add(_parser.parse(rule.core), first, bool(rule.flags & re.IGNORECASE))] = 1 << number
+        for core in rule.cores:
+            ends[nfa.add(core, start, rule.flags)] = 1 << number
     sets = np.array([m[0] for m in nfa.moves if m] + [np.arange(256) == 10])
     _, examples, byte_class = np.unique(sets, axis=1, return_index=True, return_inverse=True)
     byte_class = byte_class.reshape(-1)
@@ -209,9 +187,10 @@ def scan(data: np.ndarray, automaton: Automaton) -> tuple[np.ndarray, np.ndarray
 
 def _spans(lines: dict[tuple[int, int], int], data: bytes, rules: tuple[Rule, ...]) -> list[tuple[int, int, int]]:
     """Spans (start, rule, end) in characters on the reported lines of one text."""
-    found = []
-    for (begin, end), bits in lines.items():
-        before, line = len(data[:begin].decode()), data[begin:end].decode()
+    found, before, last = [], 0, 0
+    for (begin, end), bits in sorted(lines.items()):
+        before, last = before + len(data[last:begin].decode()), begin
+        line = data[begin:end].decode()
         for number, rule in enumerate(rules):
             if bits >> number & 1:
                 for match in re.finditer(rule.pattern, line, rule.flags):
