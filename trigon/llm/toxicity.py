@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -87,10 +89,13 @@ class Matcher:
     def features(self, text: str) -> tuple[float, float, float]:
         """One, the logarithm of the weight found, and the same for the weight in 100 words of text."""
         folded = fold(text) + " "
-        found, harmless_until = [], []
+        found, phrases = [], []
         for end, (size, weight) in self.automaton.iter(folded):
-            (found if weight else harmless_until).append((end - size, end, weight))
-        total = sum(w for s, e, w in found if not any(a <= s and e <= b for a, b, _ in harmless_until))
+            (found if weight else phrases).append((end - size, end, weight))
+        # How far the phrases reach that begin up to here: a term is harmless if that covers it.
+        phrases.sort()
+        begins, reach = [s for s, _, _ in phrases], [-1, *accumulate((e for _, e, _ in phrases), max)]
+        total = sum(w for s, e, w in found if reach[bisect_right(begins, s)] < e)
         return 1.0, math.log1p(total), math.log1p(total * 100 / (folded.count(" ") or 1))
 
 
