@@ -18,8 +18,10 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from trigon.llm.frames import documents, extended, packed, stored, text_key
 from trigon.llm.words import distinct, hash_words, shingle_hashes, text_blocks
@@ -34,6 +36,26 @@ _FIRST_ID = -(1 << 63)
 """Stands for a missing doc_id, which comes before all others."""
 
 
+def _compressed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        texts = pa.array([None if t is None else pack(t.encode()) for t in batch["text"].to_pylist()], pa.binary())
+        columns = [texts if name == "text" else batch[name] for name in batch.schema.names]
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+
+def compressed(df: DataFrame) -> DataFrame:
+    """``df`` with its column ``text`` compressed, which makes shuffled texts a third smaller than Spark does."""
+    fields = [StructField("text", BinaryType()) if f.name == "text" else f for f in df.schema.fields]
+    return df.mapInArrow(_compressed_rows, StructType(fields))
+
+
+def _plain(column: pa.Array) -> pa.Array:
+    """The texts of a compressed column."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([None if t is None else unpack(t).decode() for t in column.to_pylist()], pa.string())
+
+
 def window_anchors(short: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` consecutive hashes."""
     out, reach = short, 1
@@ -90,7 +112,7 @@ def _window_rows(size: int, anchor_words: int):
         for batch in batches:
             at, values = [], []
             repeated = batch["anchors"]
-            for row, _, windows, anchors, _ in _texts(batch["text"], size, anchor_words):
+            for row, _, windows, anchors, _ in _texts(_plain(batch["text"]), size, anchor_words):
                 known = repeated[row].values.to_numpy(zero_copy_only=False).view(np.uint64)
                 at.append(row)
                 values.append(distinct(windows[np.isin(anchors, known)]))
@@ -124,12 +146,13 @@ def parse_factors(windows: np.ndarray, known: np.ndarray, sources: np.ndarray, o
     return list(zip(first.tolist(), (last + size).tolist(), source[first].tolist(), strict=True))
 
 
-def _parsed_rows(size: int, schema_names: list[str]):
+def _parsed_rows(size: int, doc_names: list[str], schema_names: list[str]):
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source", pa.int64())]))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["doc"].field("text")
+            texts, others = _plain(batch["text"]), batch["others"]
+            doc = pa.StructArray.from_arrays([texts if name == "text" else others.field(name) for name in doc_names], doc_names)
             ids = batch["id"].to_pylist()
             kept, n_words, n_removed, spans = [], [], [], []
             for row, _, windows, _, _ in _texts(texts, size):
@@ -149,7 +172,7 @@ def _parsed_rows(size: int, schema_names: list[str]):
                 n_words.append(len(words))
                 n_removed.append(len(words) - int(keep.sum()))
                 spans.append([{"start": s, "end": e, "source": d} for s, e, d in factors])
-            columns = [batch["doc"], pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(spans, span_type)]
+            columns = [doc, pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(spans, span_type)]
             yield pa.RecordBatch.from_arrays(columns, schema_names)
 
     return rows
@@ -183,7 +206,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = SIZE, anchor_words: in
     of_document = (
         anchors.join(repeated.select("hash"), "hash").groupBy("doc_id", "text_part").agg(F.collect_set("hash").alias("anchors"))
     )
-    around = texts.join(of_document, ["doc_id", "text_part"]).select("doc_id", "text_part", "text", "anchors")
+    around = compressed(texts).join(of_document, ["doc_id", "text_part"]).select("doc_id", "text_part", "text", "anchors")
     windows = stored(around.mapInArrow(_window_rows(size, anchor_words), ids), "windows")
     # A document has each of its windows once, so only windows counted twice can stand in two of them.
     index = windows.groupBy("hash").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).where("n > 1")
@@ -193,11 +216,13 @@ def remove_repeated_passages(docs: DataFrame, size: int = SIZE, anchor_words: in
         .groupBy("doc_id", "text_part")
         .agg(F.collect_set(F.struct("hash", "source")).alias("found"))
     )
-    rows = packed(docs).select("doc", _order_id("doc.doc_id").alias("id"), _text_part("doc.text").alias("part"))
-    joined = rows.join(found, (F.col("id") == found.doc_id) & (F.col("part") == found.text_part), "left").select("doc", "id", "found")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    rows = compressed(docs.select(others, "text", _order_id().alias("id"), _text_part("text").alias("part")))
+    same_text = (F.col("id") == found.doc_id) & (F.col("part") == found.text_part)
+    joined = rows.join(found, same_text, "left").select("others", "text", "id", "found")
     spans = "spans array<struct<start: long, end: long, source: long>>"
-    schema = extended(joined.select("doc"), f"kept_text string, n_words long, n_removed long, {spans}")
-    return joined.mapInArrow(_parsed_rows(size, schema.names), schema)
+    schema = extended(packed(docs), f"kept_text string, n_words long, n_removed long, {spans}")
+    return joined.mapInArrow(_parsed_rows(size, docs.columns, schema.names), schema)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
