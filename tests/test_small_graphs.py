@@ -261,3 +261,22 @@ def test_degrees_count_distinct_neighbours(spark, named):
     deg = {(r.graph_id, r.vertex): r.degree for r in degrees(canonical_edges(raw)).collect()}
     assert deg[(ids["dirty"], 1)] == 2 and (ids["dirty"], 3) in deg
     assert deg[(ids["star"], 5)] == 4
+
+
+def test_trials_of_one_colour_share_a_count(spark, monkeypatch):
+    rows = [(1, u, v) for u in range(5) for v in range(u + 1, 5)]
+    oriented = orient(spark.createDataFrame(rows, "graph_id long, u long, v long"))
+    rows = [(colors, run, 7 + run, 3, 42) for colors in (1, 2) for run in range(3)]
+    trials = spark.createDataFrame(rows, "colors int, run int, a long, b long, seed long")
+    repeated = []
+
+    def watched(of, edges, group_keys):
+        repeated.append(edges.where("colors = 1").count())
+        return count_in_groups(of, edges, group_keys)
+
+    monkeypatch.setattr("trigon.operators.estimate.count_in_groups", watched)
+    graphs = spark.range(1, 2).withColumnRenamed("id", "graph_id")
+    for estimate in (estimate_by_colors, estimate_by_buckets):
+        found = estimate(oriented, graphs, trials, ["colors", "run"]).where("colors = 1").collect()
+        assert [r.estimate for r in found] == [10, 10, 10]
+    assert repeated == [0, 0]
