@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trigon import session
+from trigon.operators import triangles
 from trigon.operators.edges import bad_lines, canonical_edges, parse_edges
 from trigon.operators.estimate import estimate_by_buckets, estimate_by_colors, floor_mean
 from trigon.operators.sampling import bucket_edges, trial_blocks, trial_params
@@ -276,3 +277,16 @@ def test_folder_names_keep_their_zeros(spark, tmp_path):
     out = str(tmp_path / "lists")
     write_lines(spark.createDataFrame([("007", "1,2"), ("7", "3,4")], "dataset string, value string"), out, ["dataset"])
     assert {tuple(r) for r in read_lines(spark, out, "dataset STRING").select("dataset", "value").collect()} == {("007", "1,2"), ("7", "3,4")}
+
+
+def test_error_report_counts_whole_graphs_once(spark, sf_small, monkeypatch):
+    whole = []
+
+    def watched(oriented, *rest, **named):
+        whole.append(not rest and not named)
+        return count_in_groups(oriented, *rest, **named)
+
+    for module in (triangles, estimator_jobs):
+        monkeypatch.setattr(module, "count_in_groups", watched)
+    estimator_jobs.estimator_error_report(spark, sf_small)
+    assert sum(whole) == 1
