@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trigon.operators.edges import canonical_edges, degrees, parse_edges, bad_lines
 from trigon.operators.estimate import estimate_by_buckets, estimate_by_colors, summarize
 from trigon.operators.sampling import balanced_partitions, check_params, trial_params
+from trigon.operators.skew import salted_join
 from trigon.operators.triangles import (
     count_in_groups,
     count_triangles,
@@ -280,3 +281,12 @@ def test_trials_of_one_colour_share_a_count(spark, monkeypatch):
         found = estimate(oriented, graphs, trials, ["colors", "run"]).where("colors = 1").collect()
         assert [r.estimate for r in found] == [10, 10, 10]
     assert repeated == [0, 0]
+
+
+def test_joins_on_a_vertex_sort_by_it_first(spark):
+    edges = spark.createDataFrame([(1, 2, 3), (1, 2, 4), (1, 3, 4)], "graph_id long, u long, v long")
+    oriented = orient(edges)
+    sizes = oriented.degrees.withColumnRenamed("vertex", "v")
+    joined = salted_join(edges, sizes, oriented.hot, ["graph_id"], "v", spread=["u"])
+    assert joined.columns[0] == "v"
+    assert sorted(r.degree for r in joined.collect()) == [2, 2, 2]
