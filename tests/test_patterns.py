@@ -12,7 +12,7 @@ import pytest
 from trigon.operators.accuracy import colors_for_error, colour_survival
 from trigon.operators.patterns import four_vertex_motifs, suggest_links
 from trigon.operators.reach import neighbourhood_sizes
-from trigon.operators.triangles import list_triangles, orient
+from trigon.operators.triangles import common_heads, list_triangles, orient
 from trigon.operators.truss import edge_trussness
 from trigon.operators.wedge_sampling import wedge_sample
 from trigon.session import HOT_DEGREE_CONF, materialize
@@ -152,3 +152,15 @@ def test_patterns_of_no_edges(spark):
     assert edge_trussness(none).isEmpty() and suggest_links(none, 1).isEmpty() and neighbourhood_sizes(none, 2).isEmpty()
     assert four_vertex_motifs(orient(none)).isEmpty() and wedge_sample(none, 5, 1).isEmpty()
     assert colour_survival(list_triangles(none), [2]).isEmpty()
+
+
+def test_common_neighbours_hold_each_triangle_once_in_order(edges):
+    found = common_heads(orient(edges)).collect()
+    for g, graph in GRAPHS.items():
+        near = neighbours(graph)
+        place = {v: (len(near[v]), v) for v in near}
+        rows = [[r.x, r.y, *r.common] for r in found if r.graph_id == g]
+        assert all(row == sorted(row, key=place.get) for row in rows)
+        triangles = Counter(frozenset((x, y, z)) for x, y, *common in rows for z in common)
+        every = {frozenset((u, v, w)) for u, v in graph for w in near[u] & near[v]}
+        assert triangles == Counter(every)

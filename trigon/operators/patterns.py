@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trigon import session
 from trigon.operators.edges import degrees, endpoints
 from trigon.operators.skew import hot_vertices, salted_join
-from trigon.operators.triangles import Oriented, edge_support, list_in_groups
+from trigon.operators.triangles import Oriented, common_heads, edge_support, list_heads, out_neighbors
 
 
 def shared_neighbors(edges: DataFrame, keys: Sequence[str] = ("graph_id",)) -> DataFrame:
@@ -56,19 +56,19 @@ def edges_with_degrees(oriented: Oriented) -> DataFrame:
     return oriented.edges.join(tails, [*keys, "x"]).select(*keys, "x", "y", "x_degree", "y_degree")
 
 
-def _four_cliques(oriented: Oriented) -> DataFrame:
-    """``[*keys, cliques]``: each set of four mutual neighbours is found at its first two vertices."""
+def _four_cliques(oriented: Oriented, common: DataFrame) -> DataFrame:
+    """``[*keys, cliques]``: each set of four mutual neighbours is found at its first two vertices.
+
+    ``common`` is ``common_heads`` of the graph. Its arrays are sorted like the orientation,
+    so the fourth vertex comes after the third: only the rest of the array is sent on.
+    """
     keys = list(oriented.keys)
-    heads = oriented.edges.groupBy(*keys, "x").agg(F.collect_list("y").alias("after"))
-    pairs = oriented.edges.select(*keys, "x", "y").join(heads, [*keys, "x"])
-    of_y = heads.select(*keys, F.col("x").alias("y"), F.col("after").alias("after_y"))
-    common = salted_join(pairs, of_y, oriented.hot, keys, "y", spread=["x"]).select(
-        *keys, "x", "y", F.array_intersect("after", "after_y").alias("common")
-    )
-    thirds = common.where(F.size("common") > 1).select(*keys, "x", "y", "common", F.explode("common").alias("z"))
-    of_z = heads.select(*keys, F.col("x").alias("z"), F.col("after").alias("after_z"))
+    thirds = common.select(*keys, "x", "y", "common", F.posexplode("common").alias("at", "z")).where(
+        F.col("at") < F.size("common") - 1
+    ).select(*keys, "x", "y", "z", F.expr("slice(common, at + 2, size(common) - at - 1)").alias("rest"))
+    of_z = out_neighbors(oriented.edges, keys).select(*keys, F.col("x").alias("z"), F.col("_out").alias("after_z"))
     closed = salted_join(thirds, of_z, oriented.hot, keys, "z", spread=["x", "y"])
-    return closed.groupBy(*keys).agg(F.sum(F.size(F.array_intersect("common", "after_z"))).alias("cliques"))
+    return closed.groupBy(*keys).agg(F.sum(F.size(F.array_intersect("rest", "after_z"))).alias("cliques"))
 
 
 def _four_cycles(oriented: Oriented, ends: DataFrame) -> DataFrame:
@@ -88,15 +88,15 @@ def _four_cycles(oriented: Oriented, ends: DataFrame) -> DataFrame:
     return pairs.groupBy(*keys).agg(F.sum(F.expr("n * (n - 1) div 2")).alias("cycles"))
 
 
-def support_profile(oriented: Oriented, ends: DataFrame) -> DataFrame:
+def support_profile(oriented: Oriented, ends: DataFrame, triangles: DataFrame | None = None) -> DataFrame:
     """``[*keys, edges, triangles, shared_pairs, tails, walks]`` of each graph with edges.
 
     ``shared_pairs`` are pairs of triangles with a common edge, ``tails``
     triangles with one more edge at a corner, ``walks`` pairs of edges at both
-    ends of an edge.
+    ends of an edge. ``triangles`` are the graph's triangles if already listed.
     """
     keys = list(oriented.keys)
-    support = edge_support(oriented).withColumnsRenamed({"u": "low", "v": "high"})
+    support = edge_support(oriented, triangles).withColumnsRenamed({"u": "low", "v": "high"})
     sized = ends.select(*keys, F.least("x", "y").alias("low"), F.greatest("x", "y").alias("high"), "x_degree", "y_degree")
     n = F.col("triangles")
     return support.join(sized, [*keys, "low", "high"]).groupBy(*keys).agg(
@@ -120,8 +120,9 @@ def four_vertex_motifs(oriented: Oriented) -> DataFrame:
     ends = session.materialize(edges_with_degrees(oriented))
     d = F.col("degree").cast("decimal(19,0)")
     stars = oriented.degrees.groupBy(*keys).agg(F.sum(F.floor(d * (F.col("degree") - 1) * (F.col("degree") - 2) / 6)).cast("decimal(38,0)").alias("all_stars"))
-    found = support_profile(oriented, ends).join(stars, keys)
-    found = found.join(_four_cliques(oriented), keys, "left").join(_four_cycles(oriented, ends).withColumnRenamed("cycles", "all_cycles"), keys, "left")
+    common = session.materialize(common_heads(oriented))
+    found = support_profile(oriented, ends, list_heads(common, keys)).join(stars, keys)
+    found = found.join(_four_cliques(oriented, common), keys, "left").join(_four_cycles(oriented, ends).withColumnRenamed("cycles", "all_cycles"), keys, "left")
     found = found.na.fill(0, ["cliques", "all_cycles"])
     found = found.withColumn("diamonds", F.expr("shared_pairs - 6 * cliques"))
     found = found.withColumn("cycles", F.expr("all_cycles - diamonds - 3 * cliques"))
