@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigon import session
@@ -21,7 +21,7 @@ def closed_by_batch(edges: DataFrame, batch: int, keys: Sequence[str] = ("graph_
     """
     keys, within = list(keys), list(within)
     spark = edges.sparkSession
-    placed = edges.where(F.col("batch") <= batch).select(*keys, "u", "v", F.struct("batch", *within, "u", "v").alias("at"))
+    placed = edges.where(F.col("batch") <= batch).select(*keys, "u", "v", F.struct("batch", *within).alias("at"))
     ends = placed.select(*keys, F.col("u").alias("end"), F.col("v").alias("other"), "at").union(
         placed.select(*keys, "v", "u", "at")
     )
@@ -36,8 +36,14 @@ def closed_by_batch(edges: DataFrame, batch: int, keys: Sequence[str] = ("graph_
         *keys, "last", F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("end"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("far"),
     )
-    wedges = new.join(ends, [*keys, "end"]).where(F.col("at") < F.col("last")).select(
-        *keys, "last", "other", F.least("far", "other").alias("u"), F.greatest("far", "other").alias("v")
+
+    def before_last(a: str, b: str) -> Column:
+        """Whether edge ``a - b`` at ``at`` comes before ``end - far`` at ``last``; its ends decide between equal times."""
+        this, that = ([F.least(*pair), F.greatest(*pair)] for pair in ((a, b), ("end", "far")))
+        return F.struct("at", *this) < F.struct("last", *that)
+
+    wedges = new.join(ends, ["end", *keys]).where(before_last("end", "other")).select(
+        *keys, "last", "end", "far", "other", F.least("far", "other").alias("u"), F.greatest("far", "other").alias("v")
     )
-    closed = wedges.join(placed, [*keys, "u", "v"]).where(F.col("at") < F.col("last")).select(*keys, "last", "other").distinct()
+    closed = wedges.join(placed, ["u", "v", *keys]).where(before_last("u", "v")).select(*keys, "last", "end", "far", "other").distinct()
     return closed.groupBy(*keys, *[F.col(f"last.{c}").alias(c) for c in within]).agg(F.count(F.lit(1)).alias("triangles"))
