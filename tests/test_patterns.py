@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from trigon import session
 from trigon.operators.accuracy import colors_for_error, colour_survival
 from trigon.operators.patterns import four_vertex_motifs, suggest_links
 from trigon.operators.reach import neighbourhood_sizes
@@ -164,3 +165,16 @@ def test_common_neighbours_hold_each_triangle_once_in_order(edges):
         triangles = Counter(frozenset((x, y, z)) for x, y, *common in rows for z in common)
         every = {frozenset((u, v, w)) for u, v in graph for w in near[u] & near[v]}
         assert triangles == Counter(every)
+
+
+def test_sketches_are_kept_only_for_further_steps(edges, monkeypatch):
+    store, kept = session.stored, []
+
+    def watched(rows, name):
+        kept.append("sketch" in rows.columns)
+        return store(rows, name)
+
+    monkeypatch.setattr(session, "stored", watched)
+    found = neighbourhood_sizes(edges.where("graph_id = 1"), 3).collect()
+    assert {r.reached for r in found} == {6} and len(found) == 18
+    assert sum(kept) == 2
