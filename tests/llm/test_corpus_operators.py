@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from trigon.llm import ngram_join
 from trigon.llm.components import components
 from trigon.llm.decontamination import drop_contaminated, find_leaks
 from trigon.llm.language_model import PartialMatching, byte_sequences, score_documents
@@ -75,6 +76,23 @@ def test_near_duplicates_equal_brute_force(docs_of):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+def test_near_duplicate_search_stores_less_than_the_texts(spark, docs_of, monkeypatch):
+    """Made-up pairs of texts that differ in one word: none can be left out early, so all are stored."""
+    texts = [" ".join([*prose(i, 2000), end]) for i in range(20) for end in ("one", "two")]
+    files, stored = {}, ngram_join.stored
+
+    def noted(df, name):
+        out = stored(df, name)
+        files.setdefault(name, out.inputFiles())
+        return out
+
+    monkeypatch.setattr(ngram_join, "stored", noted)
+    found = near_duplicates(docs_of(list(enumerate(texts))))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(40)}
+    used = spark.read.format("binaryFile").load(files["possible"]).agg(F.sum("length")).first()[0]
+    assert 3 * used < 2 * sum(len(t.encode()) for t in texts)
+
+
 def test_pairs_without_a_third_copy_are_found(docs_of):
     rows = []
     for i in range(600):

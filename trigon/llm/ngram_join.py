@@ -24,11 +24,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigon.llm.components import components
-from trigon.llm.frames import documents, packed, stored, text_key
+from trigon.llm.frames import compressed, documents, packed, plain, stored, text_key
 from trigon.llm.words import hash_words, shingle_sets, text_blocks
 
 SHINGLE_WORDS = 4
@@ -81,48 +81,51 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def _shingle_rows(size: int):
+def _shingled(possible: DataFrame, size: int) -> DataFrame:
+    """``set_key``, ``shingles`` and parities of the sets in ``possible``.
+
+    Shingles take far more room than the compressed texts, so they are made anew wherever they are needed.
+    """
     names = ["set_key", "shingles", *_PARITIES]
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_sets(batch["text"], size))
+            sets = list(_sets(plain(batch["text"]), size))
             odd = np.array([parities(s) for s in sets], np.int64).reshape(-1, PARITY_WORDS)
             shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["set_key"], shingles, *map(pa.array, odd.T.copy())], names)
 
-    return rows
+    schema = ", ".join(["set_key long, shingles array<long>", *(f"{name} long" for name in _PARITIES)])
+    return possible.select("set_key", "text").mapInArrow(rows, schema)
 
 
 def _repeated(shingles: DataFrame) -> DataFrame:
-    """Shingles that occur more than once, with their number."""
-    return shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    """The rows whose shingle occurs more than once, with the number ``n`` of its rows."""
+    return shingles.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
 
 
-def _possible(docs: DataFrame, hashed: DataFrame, sets: DataFrame, size: int) -> DataFrame:
-    """``set_key``, ``shingles`` and parities of the different sets that pass the first look."""
+def _possible(docs: DataFrame, hashed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_key`` and compressed ``text`` of the different sets that pass the first look."""
     # Sets that need no shingle elsewhere may still be the only partner of one that does, so they count too.
-    small = hashed.select("set_key", "needed", F.explode("small").alias("shingle"))
-    elsewhere = small.where("needed > 0").join(_repeated(small).select("shingle"), "shingle").groupBy("set_key").agg(
-        F.count_distinct("shingle").alias("found"), F.first("needed").alias("needed")
-    )
-    passed = elsewhere.where("found >= needed").select("set_key").union(sets.where("needed <= 0 AND size > 0").select("set_key"))
-    first = sets.groupBy("set_key").agg(F.min(F.struct("text_key", "doc_id")).alias("row"))
-    chosen = first.join(passed.distinct(), "set_key").select("set_key", "row.text_key", F.col("row.doc_id").alias("id"))
-    texts = docs.select("doc_id", text_key().alias("text_key"), "text").join(chosen, "text_key").where(F.col("doc_id").eqNullSafe(F.col("id")))
-    schema = ", ".join(["set_key long, shingles array<long>", *(f"{name} long" for name in _PARITIES)])
-    return texts.select("set_key", "text").dropDuplicates(["set_key"]).mapInArrow(_shingle_rows(size), schema)
+    small = hashed.select("set_key", F.explode("small").alias("shingle"))
+    elsewhere = _repeated(small).groupBy("set_key").agg(F.count_distinct("shingle").alias("found"))
+    row = F.xxhash64(F.col("doc_id").cast("long"), "text_key").alias("row")
+    first = sets.where("size > 0").groupBy("set_key").agg(F.min(row).alias("row"), F.first("needed").alias("needed"))
+    chosen = first.join(elsewhere, "set_key", "left").where("needed <= 0 OR found >= needed").select("set_key", "row")
+    texts = compressed(docs.select("doc_id", text_key().alias("text_key"), "text").select(row, "text"))
+    # Equal rows are already in one place, as the join has brought them there.
+    return texts.join(chosen, "row").dropDuplicates(["row", "set_key"]).select("set_key", "text")
 
 
-def _grouped(possible: DataFrame, percent: int) -> DataFrame:
+def _grouped(possible: DataFrame, size: int, percent: int) -> DataFrame:
     """Sets that may have a partner: ``group``, ``size``, ``alone`` (shingles found nowhere else) and ``prefix``.
 
     A prefix has one shingle more than a linked set may lack. Shingles found
     nowhere else come first in the order but join nothing, so they only shorten it.
     """
-    shingles = possible.select("set_key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shingles = _shingled(possible, size).select("set_key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     known = (
-        shingles.join(_repeated(shingles), "shingle")
+        _repeated(shingles)
         .groupBy("set_key", "size")
         .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("known"))
         .withColumn("alone", F.col("size") - F.size("known"))
@@ -159,28 +162,31 @@ def _parities_allow(percent: int) -> Column:
     return differ * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
 
 
-def _verified(pairs: DataFrame, possible: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, possible: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
 
+    def sets_of(column: pa.Array) -> Iterator[np.ndarray]:
+        different = column.dictionary_encode()
+        sets = list(_sets(plain(different.dictionary), size))
+        return (sets[i] for i in different.indices.to_pylist())
+
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch["left"], batch["right"]
             linked = []
-            for i in range(batch.num_rows):
-                one, two = left[i].values.to_numpy(), right[i].values.to_numpy()
+            for one, two in zip(sets_of(batch["left"]), sets_of(batch["right"]), strict=True):
                 both = np.sort(np.concatenate((one, two)))
                 common = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    right = pairs.join(possible.select(F.col("set_key").alias("b"), F.col("shingles").alias("right")), "b")
-    both = right.join(possible.select(F.col("set_key").alias("a"), F.col("shingles").alias("left")), "a")
+    right = pairs.join(possible.select(F.col("set_key").alias("b"), F.col("text").alias("right")), "b")
+    both = right.join(possible.select(F.col("set_key").alias("a"), F.col("text").alias("left")), "a")
     return both.select("a", "b", "left", "right").mapInArrow(rows, "a long, b long")
 
 
-def similar_sets(possible: DataFrame, percent: int) -> DataFrame:
+def similar_sets(possible: DataFrame, size: int, percent: int) -> DataFrame:
     """``key`` and ``label`` of every set that links with another; equal labels mean one component."""
-    sets = stored(_grouped(possible, percent), "prefixes")
+    sets = stored(_grouped(possible, size, percent), "prefixes")
     groups = sets.groupBy("group").agg(*[F.min(c).alias(c) for c in ("set_key", "size", "alone")], F.first("prefix").alias("prefix"))
     places = groups.select("group", "size", "alone", *_meeting_places(percent)).withColumn("band", F.explode("bands")).drop("bands")
     typical = places.groupBy("shingle", "band").agg(F.min("group").alias("typical"), F.max("group").alias("last")).where("typical < last")
@@ -189,21 +195,22 @@ def similar_sets(possible: DataFrame, percent: int) -> DataFrame:
     own = groups.select("group", F.col("group").alias("typical"))
     expanded = meetings.select("group", "typical").union(own).join(leaders, "typical").join(sets, "group")
     first = expanded.where(_can_link(percent) & (F.col("a") != F.col("set_key"))).select("a", F.col("set_key").alias("b"))
-    links = stored(_verified(first.distinct(), possible, percent), "links")
+    links = stored(_verified(first.distinct(), possible, size, percent), "links")
     labels = components(links)
 
     members = sets.join(labels, F.col("set_key") == F.col("key"), "left").withColumn("label", F.coalesce("label", "set_key"))
     apart = members.select("set_key", "size", "alone", "label", *_meeting_places(percent)).withColumn("band", F.explode("bands")).drop("bands")
     apart = stored(apart, "meetings")
     mixed = apart.groupBy("shingle", "band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_places = apart.join(mixed.select("shingle", "band"), ["shingle", "band"]).join(possible.select("set_key", *_PARITIES), "set_key")
+    open_places = apart.join(mixed.select("shingle", "band"), ["shingle", "band"]).join(_shingled(possible, size).select("set_key", *_PARITIES), "set_key")
     open_places = stored(open_places, "meetings")
     known = ["set_key", "size", "alone", "label", *_PARITIES]
     others = open_places.select("shingle", "band", *[F.col(c).alias(f"other_{c}") for c in known])
     close = _can_link(percent) & _parities_allow(percent)
     rest = open_places.join(others, ["shingle", "band"]).where((F.col("label") < F.col("other_label")) & close)
     rest = rest.select(F.col("set_key").alias("a"), F.col("other_set_key").alias("b")).distinct()
-    more = stored(_verified(rest, possible, percent), "links")
+    # Often few pairs are left. Once stored, Spark knows that and need not move all texts for them.
+    more = stored(_verified(stored(rest, "pairs"), possible, size, percent), "links")
     return labels if more.isEmpty() else components(links.union(more))
 
 
@@ -214,7 +221,7 @@ def _labelled(docs: DataFrame, size: int, percent: int) -> DataFrame:
     # The small hashes are cheap to make again and large to keep, so they are not stored.
     hashed = rows.mapInArrow(_set_rows(size, percent, max(SMALL_HASHES, 1.25 * (1 - percent / 100))), schema)
     sets = stored(hashed.drop("small"), "sets")
-    labels = similar_sets(stored(_possible(docs, hashed, sets, size), "possible"), percent)
+    labels = similar_sets(stored(_possible(docs, hashed, sets), "possible"), size, percent)
     marked = sets.select("doc_id", "text_key", "size", "set_key").join(labels, F.col("set_key") == F.col("key"), "left")
     return marked.select("doc_id", "text_key", "size", F.coalesce("label", "set_key").alias("label"))
 

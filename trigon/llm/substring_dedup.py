@@ -18,12 +18,10 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
-from trigon.llm.frames import documents, extended, packed, stored, text_key
+from trigon.llm.frames import compressed, documents, extended, packed, plain, stored, text_key
 from trigon.llm.words import distinct, hash_words, shingle_hashes, text_blocks
 
 SIZE = 20
@@ -36,26 +34,6 @@ _FIRST_ID = -(1 << 63)
 """Stands for a missing doc_id, which comes before all others."""
 
 
-def _compressed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor().compress
-    for batch in batches:
-        texts = pa.array([None if t is None else pack(t.encode()) for t in batch["text"].to_pylist()], pa.binary())
-        columns = [texts if name == "text" else batch[name] for name in batch.schema.names]
-        yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
-
-
-def compressed(df: DataFrame) -> DataFrame:
-    """``df`` with its column ``text`` compressed, which makes shuffled texts a third smaller than Spark does."""
-    fields = [StructField("text", BinaryType()) if f.name == "text" else f for f in df.schema.fields]
-    return df.mapInArrow(_compressed_rows, StructType(fields))
-
-
-def _plain(column: pa.Array) -> pa.Array:
-    """The texts of a compressed column."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    return pa.array([None if t is None else unpack(t).decode() for t in column.to_pylist()], pa.string())
-
-
 def window_anchors(short: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` consecutive hashes."""
     out, reach = short, 1
@@ -112,7 +90,7 @@ def _window_rows(size: int, anchor_words: int):
         for batch in batches:
             at, values = [], []
             repeated = batch["anchors"]
-            for row, _, windows, anchors, _ in _texts(_plain(batch["text"]), size, anchor_words):
+            for row, _, windows, anchors, _ in _texts(plain(batch["text"]), size, anchor_words):
                 known = repeated[row].values.to_numpy(zero_copy_only=False).view(np.uint64)
                 at.append(row)
                 values.append(distinct(windows[np.isin(anchors, known)]))
@@ -151,7 +129,7 @@ def _parsed_rows(size: int, doc_names: list[str], schema_names: list[str]):
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, others = _plain(batch["text"]), batch["others"]
+            texts, others = plain(batch["text"]), batch["others"]
             doc = pa.StructArray.from_arrays([texts if name == "text" else others.field(name) for name in doc_names], doc_names)
             ids = batch["id"].to_pylist()
             kept, n_words, n_removed, spans = [], [], [], []
