@@ -7,10 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from trigon.llm import ngram_join
+from trigon.llm import language_model, ngram_join
 from trigon.llm.components import components
 from trigon.llm.decontamination import drop_contaminated, find_leaks
 from trigon.llm.language_model import PartialMatching, byte_sequences, score_documents
@@ -300,3 +302,23 @@ def test_empty_tables(docs_of, spark):
     assert remove_repeated_passages(docs).isEmpty() and find_secrets(docs).isEmpty()
     assert judged(text_statistics(docs), adaptive_thresholds(text_statistics(docs))).isEmpty()
     assert score_documents(docs.select("doc_id", "text", F.lit(False).alias("held_out"))).isEmpty()
+
+
+def test_language_model_counts_a_chunk_piece_by_piece(monkeypatch):
+    """Neither the texts of a chunk nor its counts are held in one table."""
+    monkeypatch.setattr(language_model, "OUTPUT_ROWS", 100)
+    texts = [" ".join(prose(i, 50)).encode() for i in range(40)]
+    pack = zstandard.ZstdCompressor().compress
+    training = [i % 4 > 0 for i in range(40)]
+    rows = pa.table({"chunk": pa.array([7] * 40, pa.int32()), "text": [pack(t) for t in texts], "held_out": [not t for t in training]})
+    found = list(language_model._vocabulary(iter(rows.to_batches(max_chunksize=3))))
+    assert max(b.num_rows for b in found) == 100
+    together = pa.Table.from_batches(found).to_pylist()
+    assert {r["chunk"] for r in together} == {7}
+    expected = collections.Counter()
+    for text, counts in zip(texts, training, strict=True):
+        padded = b"\xff" * 5 + text + b"\xff"
+        expected.update({int.from_bytes(padded[i : i + 6]): 0 for i in range(len(text) + 1)})
+        expected.update(int.from_bytes(padded[i : i + 6]) for i in range(len(text) + 1) if counts)
+    sequences = [(r["key"], r["n"]) for r in together if not r["is_token"]]
+    assert len(sequences) == len(expected) and dict(sequences) == dict(expected)

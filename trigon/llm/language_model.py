@@ -13,7 +13,8 @@ Beside it stands a plain word model, as a yardstick.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigon.llm.frames import documents, hash_bucket, parts_for, stored, text_key
+from trigon.llm.frames import compressed, documents, hash_bucket, parts_for, plain, stored, text_key
 from trigon.llm.labels import held_out
 from trigon.llm.words import hash_words, text_blocks
 
@@ -37,7 +38,10 @@ PART_SEQUENCES = 1 << 18
 CHUNK_BYTES = 32 << 20
 """Documents are scored in chunks of about so much text. The larger a chunk, the more often its words and sequences repeat in it."""
 
-MERGED_BLOCKS = 16
+MERGED_BLOCKS = 4
+"""So many blocks of text are held apart before their counts are merged. Fewer take less memory, but more time."""
+
+OUTPUT_ROWS = 1 << 16
 END = 255
 """Marks the end of a text, and what comes before its start; UTF-8 never has this byte."""
 
@@ -64,7 +68,7 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Sorted distinct keys with their summed counts."""
     if not len(keys):
         return keys, counts
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     return keys[first], np.add.reduceat(counts, first)
@@ -155,25 +159,33 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         yield row, data, offsets, np.insert(words, bounds[1:], _END_WORD[0]), bounds + np.arange(len(bounds))
 
 
-def _vocabulary(chunk: pa.Table) -> pa.Table:
+def _counted(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys with how many of them are from training documents."""
+    seen, n = np.unique_counts(keys[training])
+    others = np.unique_values(keys[~training])
+    return _merged(np.concatenate((seen, others)), np.concatenate((n, np.zeros(len(others), np.int64))))
+
+
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different tokens and byte sequences of a chunk of documents, with their number in its training documents."""
     found: tuple[list, list] = ([], [])
-    training = ~chunk["held_out"].to_numpy()
-    for row, data, offsets, tokens, bounds in _tokens(chunk["text"]):
-        for parts, (keys, begins) in zip(found, ((tokens, bounds), byte_sequences(data, offsets)), strict=True):
-            sizes = np.diff(begins)
-            parts.append(_merged(keys, np.repeat(training[row : row + len(sizes)], sizes).astype(np.int64)))
-            if len(parts) > MERGED_BLOCKS:
-                parts[:] = [_all_merged(parts)]
-    (tokens, known), (sequences, seen) = map(_all_merged, found)
-    return pa.table(
-        {
-            "chunk": np.full(len(tokens) + len(sequences), chunk["chunk"][0].as_py(), np.int32),
-            "is_token": np.arange(len(tokens) + len(sequences)) < len(tokens),
-            "key": np.concatenate((tokens, sequences)).view(np.int64),
-            "n": np.concatenate((known, seen)),
-        }
-    )
+    for batch in batches:
+        chunk = batch["chunk"][0].as_py()
+        training = ~batch["held_out"].to_numpy(zero_copy_only=False)
+        for row, data, offsets, tokens, bounds in _tokens(plain(batch["text"])):
+            for parts, (keys, begins) in zip(found, ((tokens, bounds), byte_sequences(data, offsets)), strict=True):
+                sizes = np.diff(begins)
+                parts.append(_counted(keys, np.repeat(training[row : row + len(sizes)], sizes)))
+                if len(parts) > MERGED_BLOCKS:
+                    parts[:] = [_all_merged(parts)]
+    for is_token, parts in zip((True, False), found, strict=True):
+        keys, n = _all_merged(parts)
+        parts.clear()
+        for at in range(0, len(keys), OUTPUT_ROWS):
+            some = slice(at, at + OUTPUT_ROWS)
+            rows = len(keys[some])
+            columns = [np.full(rows, chunk, np.int32), np.full(rows, is_token), keys[some].view(np.int64), n[some]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "is_token", "key", "n"])
 
 
 def sequence_scores(asked: DataFrame, part_sequences: int = PART_SEQUENCES) -> DataFrame:
@@ -205,7 +217,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     probabilities.
     """
     chunks = parts_for(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, CHUNK_BYTES)
-    texts = docs.select(hash_bucket(chunks, F.col("doc_id"), text_key()).alias("chunk"), "doc_id", "text", "held_out")
+    texts = compressed(docs.select(hash_bucket(chunks, F.col("doc_id"), text_key()).alias("chunk"), "doc_id", "text", "held_out"))
     # A chunk asks for each of its different words and sequences once, however often they occur in it.
     asked = stored(texts.groupBy("chunk").applyInArrow(_vocabulary, "chunk int, is_token boolean, key long, n long"), "vocabulary")
     words = asked.where("is_token")
@@ -222,12 +234,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
         words, sequences = order[is_token[order]], order[~is_token[order]]
         keys, known, sequence_keys, likely = keys[words], values[words], keys[sequences], values[sequences]
         parts = []
-        for _, data, offsets, tokens, bounds in _tokens(chunk["text"]):
+        for _, data, offsets, tokens, bounds in chain.from_iterable(_tokens(plain(some)) for some in chunk["text"].chunks):
             at, found = _find(keys, tokens)
             count = np.where(found, known[at], 0) if len(known) else np.zeros(len(tokens))
             base = np.add.reduceat(np.log10(count + 1) - smoothing, bounds[:-1])
             wanted, begins = byte_sequences(data, offsets)
-            score = np.add.reduceat(likely[np.searchsorted(sequence_keys, wanted)], begins[:-1])
+            # Looked up in order, sequences are found near each other in memory.
+            by_key, found_scores = np.argsort(wanted), np.empty(len(wanted))
+            found_scores[by_key] = likely[np.searchsorted(sequence_keys, wanted[by_key])]
+            score = np.add.reduceat(found_scores, begins[:-1])
             parts.append((np.diff(bounds), np.add.reduceat((count > 0).astype(np.int64), bounds[:-1]), base, score))
         n_tokens, n_known, base, score = map(np.concatenate, zip(*parts, strict=True)) if parts else [np.zeros(0)] * 4
         return pa.table(
