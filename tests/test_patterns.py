@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from trigon import session
+from trigon.operators import patterns
 from trigon.operators.accuracy import colors_for_error, colour_survival
 from trigon.operators.patterns import four_vertex_motifs, suggest_links
 from trigon.operators.reach import neighbourhood_sizes
@@ -178,3 +179,12 @@ def test_sketches_are_kept_only_for_further_steps(edges, monkeypatch):
     found = neighbourhood_sizes(edges.where("graph_id = 1"), 3).collect()
     assert {r.reached for r in found} == {6} and len(found) == 18
     assert sum(kept) == 2
+
+
+def test_many_shared_neighbours_are_counted_in_many_tasks(spark, monkeypatch):
+    """A star of ten leaves joins 45 pairs of them."""
+    monkeypatch.setattr(patterns, "PAIRS_PER_TASK", 3)
+    star = spark.createDataFrame([(1, 0, leaf) for leaf in range(1, 11)], "graph_id long, u long, v long")
+    found = patterns.shared_neighbors(star)
+    assert found.rdd.getNumPartitions() == 15
+    assert {(r.a, r.b): r.common_neighbors for r in found.collect()} == {(a, b): 1 for a in range(1, 11) for b in range(a + 1, 11)}

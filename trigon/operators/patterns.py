@@ -13,11 +13,18 @@ from trigon.operators.skew import hot_vertices, salted_join
 from trigon.operators.triangles import Oriented, common_heads, edge_support, list_heads, out_neighbors
 
 
+PAIRS_PER_TASK = 1_000_000
+"""About so many pairs of neighbours are counted in one task."""
+
+
 def shared_neighbors(edges: DataFrame, keys: Sequence[str] = ("graph_id",)) -> DataFrame:
     """``[*keys, a, b, common_neighbors]`` for every pair ``a < b`` two steps apart, joined or not.
 
     Each vertex brings together all pairs of its neighbours. A hub's list is
     cut into blocks: each block meets the whole list in a task of its own.
+
+    There are far more pairs than edges, so their number decides on the number of
+    tasks that count them. However large the graph, a task then needs the same memory.
     """
     keys = list(keys)
     spark = edges.sparkSession
@@ -26,7 +33,9 @@ def shared_neighbors(edges: DataFrame, keys: Sequence[str] = ("graph_id",)) -> D
     hot = session.materialize(hot_vertices(deg, keys, session.hot_degree(spark), session.max_hot_vertices(spark)))
     first, second = (ends.select(*keys, F.col("vertex").alias("middle"), F.col("other").alias(name)) for name in ("a", "b"))
     pairs = salted_join(first, second, hot, keys, "middle", spread=["a"]).where("a < b")
-    return pairs.groupBy(*keys, "a", "b").agg(F.count(F.lit(1)).alias("common_neighbors"))
+    found = deg.agg(F.sum(F.expr("degree * (degree - 1) div 2"))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-found // PAIRS_PER_TASK))
+    return pairs.repartition(tasks, *keys, "a", "b").groupBy(*keys, "a", "b").agg(F.count(F.lit(1)).alias("common_neighbors"))
 
 
 def suggest_links(edges: DataFrame, k: int, keys: Sequence[str] = ("graph_id",)) -> DataFrame:
