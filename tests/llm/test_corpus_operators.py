@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from trigon.llm.packing import sum_of_squares_places
 from trigon.llm.quality_rules import adaptive_thresholds, judged, text_statistics
 from trigon.llm.secrets import RULES, find_secrets
 from trigon.llm.substring_dedup import remove_repeated_passages
+from trigon.llm.words import hash_words, text_bytes
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "Né", "tu", "ra") for b in ("so", "ten", "vi", "dor", "ß", "lum")]
 
@@ -322,3 +324,30 @@ def test_language_model_counts_a_chunk_piece_by_piece(monkeypatch):
         expected.update(int.from_bytes(padded[i : i + 6]) for i in range(len(text) + 1) if counts)
     sequences = [(r["key"], r["n"]) for r in together if not r["is_token"]]
     assert len(sequences) == len(expected) and dict(sequences) == dict(expected)
+
+
+def test_language_model_reads_the_answers_of_a_chunk_piece_by_piece():
+    """Answers and documents come in any order, and no batch is held once its values are taken out."""
+    texts = [" ".join(prose(i, 50)) for i in range(30)]
+    pack = zstandard.ZstdCompressor().compress
+    data, offsets = text_bytes(pa.array(texts))
+    words, sequences = (np.unique(keys) for keys in (np.append(hash_words(data, offsets, fold_case=True)[0], np.uint64(1)), byte_sequences(data, offsets)[0]))
+    rows = [(i, i % 4 == 0, None, pack(t.encode())) for i, t in enumerate(texts)]
+    rows += [(key, True, 3.0, None) for key in words.view(np.int64).tolist()] + [(key, False, -0.5, None) for key in sequences.view(np.int64).tolist()]
+    random.Random(4).shuffle(rows)
+    schema = pa.schema([("key", pa.int64()), ("flag", pa.bool_()), ("value", pa.float64()), ("text", pa.binary())])
+    seen, most = [], 0
+
+    def batches():
+        nonlocal most
+        for at in range(0, len(rows), 50):
+            batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[at : at + 50]), schema)], schema=schema)
+            seen.append(weakref.ref(batch))
+            most = max(most, sum(r() is not None for r in seen))
+            yield batch
+
+    found = pa.Table.from_batches(language_model._scored(batches(), 90, 9)).to_pylist()
+    assert most <= 2
+    assert sorted((r["doc_id"], r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) for r in found) == [(i, i % 4 == 0, 51, 51, 90) for i in range(30)]
+    for r in found:
+        assert r["base_score"] == pytest.approx(51 * np.log10(4 / 100)) and r["score"] == pytest.approx(-0.5 * (len(texts[r["doc_id"]].encode()) + 1))

@@ -14,17 +14,17 @@ Beside it stands a plain word model, as a yardstick.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigon.llm.frames import compressed, documents, hash_bucket, parts_for, plain, stored, text_key
 from trigon.llm.labels import held_out
-from trigon.llm.words import hash_words, text_blocks
+from trigon.llm.words import BLOCK_ROWS, hash_words, text_blocks
 
 DEPTH = 6
 """Bytes in the longest stored sequence: a context of five and the byte after it."""
@@ -207,6 +207,58 @@ def sequence_scores(asked: DataFrame, part_sequences: int = PART_SEQUENCES) -> D
     return asked.select("chunk", "key", "n", parts.alias("part")).groupBy("part").applyInArrow(scored, "chunk int, key long, value double")
 
 
+def _sorted_answers(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order with their values, taken out of ``parts``."""
+    keys, values = map(np.concatenate, zip(*parts, strict=True))
+    parts.clear()
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _scored(batches: Iterator[pa.RecordBatch], train_tokens: int, train_words: int) -> Iterator[pa.RecordBatch]:
+    """Scores the documents of one chunk; rows are ``key``, ``flag``, ``value`` and ``text``.
+
+    With a value, a row is an answer: that of a token if flagged, else that of a
+    byte sequence. Without, it is a document, with its id as key, flagged if held out.
+    Answers are many, so only their keys and values are kept.
+    """
+    docs: list[pa.RecordBatch] = []
+    answers: dict[bool, list] = {True: [], False: []}
+    for batch in batches:
+        is_answer, flag = batch["value"].is_valid(), batch["flag"]
+        docs.append(batch.select(["key", "flag", "text"]).filter(pc.invert(is_answer)))
+        for is_token, parts in answers.items():
+            some = batch.select(["key", "value"]).filter(pc.and_(is_answer, flag if is_token else pc.invert(flag)))
+            parts.append((some["key"].to_numpy().view(np.uint64), some["value"].to_numpy()))
+    keys, known = _sorted_answers(answers[True])
+    sequence_keys, likely = _sorted_answers(answers[False])
+    smoothing = np.log10(train_tokens + train_words + 1)
+    for some in pa.Table.from_batches(docs).to_batches(max_chunksize=BLOCK_ROWS):
+        parts = []
+        for _, data, offsets, tokens, bounds in _tokens(plain(some["text"])):
+            at, found = _find(keys, tokens)
+            count = np.where(found, known[at], 0) if len(known) else np.zeros(len(tokens))
+            base = np.add.reduceat(np.log10(count + 1) - smoothing, bounds[:-1])
+            wanted, begins = byte_sequences(data, offsets)
+            # Looked up in order, sequences are found near each other in memory.
+            by_key, found_scores = np.argsort(wanted), np.empty(len(wanted))
+            found_scores[by_key] = likely[np.searchsorted(sequence_keys, wanted[by_key])]
+            score = np.add.reduceat(found_scores, begins[:-1])
+            parts.append((np.diff(bounds), np.add.reduceat((count > 0).astype(np.int64), bounds[:-1]), base, score))
+        if parts:
+            n_tokens, n_known, base, score = map(np.concatenate, zip(*parts, strict=True))
+            columns = {
+                "doc_id": some["key"],
+                "held_out": some["flag"],
+                "n_tokens": pa.array(n_tokens, pa.int64()),
+                "n_known": pa.array(n_known, pa.int64()),
+                "train_tokens": pa.array(np.full(len(n_tokens), train_tokens), pa.int64()),
+                "base_score": pa.array(base),
+                "score": pa.array(score),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Scores every text under both models, learnt from the rows with a false ``held_out``.
 
@@ -225,40 +277,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     sizes = counts.agg(F.coalesce(F.sum("known"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     known_words = words.select("chunk", "key").join(counts, "key").select("chunk", "key", F.col("known").cast("double").alias("value"))
     scores = sequence_scores(asked.where("NOT is_token"))
-    answers = known_words.withColumn("is_token", F.lit(True)).union(scores.withColumn("is_token", F.lit(False)))
-    smoothing = np.log10(sizes.tokens + sizes.words + 1)
-
-    def scored(chunk: pa.Table, answer: pa.Table) -> pa.Table:
-        keys, values, is_token = answer["key"].to_numpy().view(np.uint64), answer["value"].to_numpy(), answer["is_token"].to_numpy()
-        order = np.argsort(keys)
-        words, sequences = order[is_token[order]], order[~is_token[order]]
-        keys, known, sequence_keys, likely = keys[words], values[words], keys[sequences], values[sequences]
-        parts = []
-        for _, data, offsets, tokens, bounds in chain.from_iterable(_tokens(plain(some)) for some in chunk["text"].chunks):
-            at, found = _find(keys, tokens)
-            count = np.where(found, known[at], 0) if len(known) else np.zeros(len(tokens))
-            base = np.add.reduceat(np.log10(count + 1) - smoothing, bounds[:-1])
-            wanted, begins = byte_sequences(data, offsets)
-            # Looked up in order, sequences are found near each other in memory.
-            by_key, found_scores = np.argsort(wanted), np.empty(len(wanted))
-            found_scores[by_key] = likely[np.searchsorted(sequence_keys, wanted[by_key])]
-            score = np.add.reduceat(found_scores, begins[:-1])
-            parts.append((np.diff(bounds), np.add.reduceat((count > 0).astype(np.int64), bounds[:-1]), base, score))
-        n_tokens, n_known, base, score = map(np.concatenate, zip(*parts, strict=True)) if parts else [np.zeros(0)] * 4
-        return pa.table(
-            {
-                "doc_id": chunk["doc_id"],
-                "held_out": chunk["held_out"],
-                "n_tokens": pa.array(n_tokens, pa.int64()),
-                "n_known": pa.array(n_known, pa.int64()),
-                "train_tokens": pa.array(np.full(len(n_tokens), sizes.tokens), pa.int64()),
-                "base_score": base,
-                "score": score,
-            }
-        )
+    answers = known_words.withColumn("flag", F.lit(True)).union(scores.withColumn("flag", F.lit(False)))
+    # Documents and answers share their columns, so that a chunk can be read row by row instead of as two whole tables.
+    rows = texts.select("chunk", F.col("doc_id").alias("key"), F.lit(None).cast("double").alias("value"), F.col("held_out").alias("flag"), "text")
+    rows = rows.union(answers.withColumn("text", F.lit(None).cast("binary")))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _scored(batches, sizes.tokens, sizes.words)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(scored, schema)
+    return rows.groupBy("chunk").applyInArrow(scored, schema)
 
 
 def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
