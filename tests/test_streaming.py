@@ -92,3 +92,14 @@ def test_a_batch_that_ran_twice_counts_once(spark, tmp_path):
     jobs.await_all(jobs.start_triangle_counts(spark, landing, out))
     graphs = spark.createDataFrame([(1,)], "graph_id long")
     assert [tuple(r) for r in jobs.read_triangle_counts(spark, out, graphs).collect()] == [(1, 5, 2)]
+
+
+def test_stored_edges_are_the_only_memory_of_seen_pairs(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for day, lines in enumerate((["1,2", "2,3", "2,1"], ["3,2", "3,1", "1,3"], ["1,2", "1,1"]), 1):
+        land(spark, landing, day, day, lines)
+        jobs.await_all(jobs.start_triangle_counts(spark, landing, out))
+    stored = spark.read.parquet(f"{out}/edge_log").select("u", "v", "batch").collect()
+    assert sorted(map(tuple, stored)) == [(1, 2, 0), (1, 3, 1), (2, 3, 0)]
+    assert not (tmp_path / "out/_checkpoints/edges/state").exists()
+    assert [tuple(r) for r in jobs.read_triangle_counts(spark, out, spark.createDataFrame([(1,)], "graph_id long")).collect()] == [(1, 3, 1)]

@@ -147,12 +147,21 @@ def read_line_counts(spark: SparkSession, out: str, graphs: DataFrame) -> DataFr
 
 
 def _count_handler(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: stores the new pairs, then counts the triangles that they close."""
+    """foreachBatch body: stores the pairs not seen before, then counts the triangles that they close.
+
+    The stored pairs are also the memory of what was seen: one join with them
+    replaces a look into a state store for every pair.
+    """
     edges_table, counts_table = f"{out}/edge_log", f"{out}/counts"
+    create_table(spark, edges_table, EDGE_SCHEMA)
     create_table(spark, counts_table, COUNT_SCHEMA)
 
-    def handle(new_pairs: DataFrame, batch_id: int) -> None:
+    def handle(pairs: DataFrame, batch_id: int) -> None:
         batch = F.lit(batch_id).cast("bigint").alias("batch")
+        new_pairs = pairs.select("u", "v", "graph_id").distinct()
+        if batch_id:
+            earlier = read_table(spark, edges_table, EDGE_SCHEMA).where(F.col("batch") < batch_id)
+            new_pairs = new_pairs.join(earlier, ["u", "v", "graph_id"], "left_anti")
         append_batch(new_pairs.select("graph_id", "u", "v", batch), edges_table)
         edges = read_table(spark, edges_table, EDGE_SCHEMA)
         new = edges.where(F.col("batch") == batch_id).distinct()
@@ -173,14 +182,12 @@ def _total_counts(spark: SparkSession, out: str) -> DataFrame:
 def start_triangle_counts(spark: SparkSession, landing: str, out: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Keeps each text graph's distinct edges and exact triangles current as files land.
 
-    New pairs are found by streaming dedup; each micro-batch appends them to
-    ``out/edge_log`` and adds the triangles that they close.
+    Each micro-batch appends the pairs that are new to ``out/edge_log`` and adds
+    the triangles that they close.
     """
-    use_disk_state(spark)
     parsed = _parsed_lines(spark, landing)
-    new = _parsed_pairs(parsed).dropDuplicates(["graph_id", "u", "v"])
     return [_quarantine(parsed, out, trigger),
-            _batch_sink(new, out, "edges", trigger, "append", _count_handler(spark, out))]
+            _batch_sink(_parsed_pairs(parsed), out, "edges", trigger, "append", _count_handler(spark, out))]
 
 
 def read_triangle_counts(spark: SparkSession, out: str, graphs: DataFrame) -> DataFrame:
@@ -255,7 +262,7 @@ def start_color_estimate(spark: SparkSession, landing: str, colors: int, a: int,
                          out: str, trigger: dict = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Keeps the node-colour estimate under one colouring current as edge rows land.
 
-    Only monochromatic pairs are kept (and deduplicated in state); a triangle
+    Only monochromatic pairs are kept, each once; a triangle
     of kept pairs has one colour, so the triangles that new kept pairs close
     are the new kept triangles. ``out/graphs`` records every
     graph seen, so graphs with nothing kept report 0.
@@ -265,9 +272,8 @@ def start_color_estimate(spark: SparkSession, landing: str, colors: int, a: int,
     seen = pairs.select("graph_id").dropDuplicates(["graph_id"])
     canon = _canonical_rows(pairs)
     kept = canon.where(color(F.col("u"), colors, a, b) == color(F.col("v"), colors, a, b))
-    new = kept.select("graph_id", "u", "v").dropDuplicates(["graph_id", "u", "v"])
     return [_file_sink(seen, out, "graphs", trigger),
-            _batch_sink(new, out, "edges", trigger, "append", _count_handler(spark, out))]
+            _batch_sink(kept, out, "edges", trigger, "append", _count_handler(spark, out))]
 
 
 def read_color_estimate(spark: SparkSession, out: str, colors: int) -> DataFrame:
