@@ -15,7 +15,7 @@ from trigon.operators.sampling import bucket_edges, trial_blocks, trial_params
 from trigon.operators.triangles import by_tail, count_in_groups, orient, out_neighbors
 from trigon.plans import edge_jobs, estimator_jobs, ingest, reports, triangle_jobs
 from trigon.plans.ingest import SEEN_EDGES, merge_into_edge_table, read_edge_table
-from trigon.plans.reports import SWEEP_GRID, report_on_files, sweep_trials
+from trigon.plans.reports import SWEEP_GRID, numbered, report_on_files, sweep_trials
 from trigon.sources.snapshots import read_snapshot, write_snapshot
 from trigon.sources.tables import tables
 from trigon.sources.text import read_lines, write_lines
@@ -290,3 +290,9 @@ def test_error_report_counts_whole_graphs_once(spark, sf_small, monkeypatch):
         monkeypatch.setattr(module, "count_in_groups", watched)
     estimator_jobs.estimator_error_report(spark, sf_small)
     assert sum(whole) == 1
+
+
+def test_names_get_the_same_numbers_however_they_are_spread(spark):
+    names = spark.range(3000).selectExpr("concat('folder/file_', id) AS file")
+    first, again = (dict(map(tuple, numbered(n, "file").collect())) for n in (names, names.repartition(7).orderBy(F.desc("file"))))
+    assert first == again and len(set(first.values())) == 3000
