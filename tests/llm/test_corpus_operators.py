@@ -351,3 +351,16 @@ def test_language_model_reads_the_answers_of_a_chunk_piece_by_piece():
     assert sorted((r["doc_id"], r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) for r in found) == [(i, i % 4 == 0, 51, 51, 90) for i in range(30)]
     for r in found:
         assert r["base_score"] == pytest.approx(51 * np.log10(4 / 100)) and r["score"] == pytest.approx(-0.5 * (len(texts[r["doc_id"]].encode()) + 1))
+
+
+def test_language_model_packs_the_answers_to_a_chunk(spark):
+    """A chunk gets one row from each part of the model, not one for each word or byte sequence."""
+    rows = [(chunk, key, (key + chunk) % 3) for chunk in (4, 7) for key in range(-50, 50)] + [(4, 99, 0)]
+    asked = spark.createDataFrame(rows, "chunk int, key long, n long")
+    total = collections.Counter()
+    for _, key, n in rows:
+        total[key] += n
+    for find in (language_model.word_counts, language_model.sequence_scores):
+        assert sorted(r.chunk for r in find(asked).collect()) == [4, 7]
+    found = [(r.chunk, k, v) for r in language_model.word_counts(asked, 20).collect() for k, v in zip(np.frombuffer(r["keys"], np.int64), np.frombuffer(r["values"]))]
+    assert sorted(found) == sorted((chunk, key, total[key]) for chunk, key, _ in rows if total[key])

@@ -42,6 +42,9 @@ MERGED_BLOCKS = 4
 """So many blocks of text are held apart before their counts are merged. Fewer take less memory, but more time."""
 
 OUTPUT_ROWS = 1 << 16
+PACKED = "chunk int, keys binary, values binary"
+"""Answers to a chunk: 64-bit keys and, in the same order, a double for each."""
+
 END = 255
 """Marks the end of a text, and what comes before its start; UTF-8 never has this byte."""
 
@@ -188,8 +191,46 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "is_token", "key", "n"])
 
 
+def _packed(chunks: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    """One row for each chunk, its keys and values as bytes: far less to sort and to hold than a row for each key."""
+    order = np.argsort(chunks, kind="stable")
+    found, begins = np.unique(chunks[order], return_index=True)
+    cut = [[some.tobytes() for some in np.split(x[order], begins[1:])][: len(found)] for x in (keys, values)]
+    return pa.table({"chunk": pa.array(found, pa.int32()), "keys": pa.array(cut[0], pa.binary()), "values": pa.array(cut[1], pa.binary())})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents and packed answers of one chunk as rows ``key``, ``flag``, ``value`` and ``text``."""
+    for batch in batches:
+        is_answer = batch["keys"].is_valid()
+        docs, answers = batch.filter(pc.invert(is_answer)), batch.filter(is_answer)
+        del batch
+        yield pa.RecordBatch.from_pydict({"key": docs["doc_id"], "flag": docs["flag"], "value": pa.nulls(len(docs), pa.float64()), "text": docs["text"]})
+        for is_token, keys, values in zip(answers["flag"], answers["keys"], answers["values"], strict=True):
+            key, value = np.frombuffer(keys.as_buffer(), np.int64), np.frombuffer(values.as_buffer(), np.float64)
+            flag = np.full(len(key), is_token.as_py())
+            yield pa.RecordBatch.from_pydict({"key": key, "flag": flag, "value": value, "text": pa.nulls(len(key), pa.binary())})
+
+
+def word_counts(asked: DataFrame, part_words: int = PART_SEQUENCES) -> DataFrame:
+    """How often each word that a chunk asks for is in training documents, packed; words that are not have no answer.
+
+    ``asked`` has the words of each chunk as ``key``, and as ``n`` their number in its training documents.
+    """
+
+    def counted(part: pa.Table) -> pa.Table:
+        keys = part["key"].to_numpy()
+        _, place = np.unique(keys, return_inverse=True)
+        known = np.bincount(place, weights=part["n"].to_numpy())[place]
+        seen = known > 0
+        return _packed(part["chunk"].to_numpy()[seen], keys[seen], known[seen])
+
+    parts = hash_bucket(parts_for(asked.count(), part_words), F.col("key"))
+    return asked.select("chunk", "key", "n", parts.alias("part")).groupBy("part").applyInArrow(counted, PACKED)
+
+
 def sequence_scores(asked: DataFrame, part_sequences: int = PART_SEQUENCES) -> DataFrame:
-    """``chunk``, ``key`` and ``value``: the byte model's log10 probability of each sequence's last byte.
+    """The byte model's log10 probability of each sequence's last byte, packed.
 
     ``asked`` has the sequences of each chunk as ``key``, and as ``n`` their number in training documents.
     """
@@ -201,10 +242,10 @@ def sequence_scores(asked: DataFrame, part_sequences: int = PART_SEQUENCES) -> D
     def scored(part: pa.Table) -> pa.Table:
         keys, n = part["key"].to_numpy().view(np.uint64), part["n"].to_numpy()
         model = PartialMatching(keys[n > 0], n[n > 0], short=short)
-        return pa.table({"chunk": part["chunk"], "key": part["key"], "value": model.log10(keys)})
+        return _packed(part["chunk"].to_numpy(), keys, model.log10(keys))
 
     parts = hash_bucket(parts_for(asked.count(), part_sequences), before)
-    return asked.select("chunk", "key", "n", parts.alias("part")).groupBy("part").applyInArrow(scored, "chunk int, key long, value double")
+    return asked.select("chunk", "key", "n", parts.alias("part")).groupBy("part").applyInArrow(scored, PACKED)
 
 
 def _sorted_answers(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -275,15 +316,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words = asked.where("is_token")
     counts = words.groupBy("key").agg(F.sum("n").alias("known")).where("known > 0")
     sizes = counts.agg(F.coalesce(F.sum("known"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    known_words = words.select("chunk", "key").join(counts, "key").select("chunk", "key", F.col("known").cast("double").alias("value"))
-    scores = sequence_scores(asked.where("NOT is_token"))
-    answers = known_words.withColumn("flag", F.lit(True)).union(scores.withColumn("flag", F.lit(False)))
-    # Documents and answers share their columns, so that a chunk can be read row by row instead of as two whole tables.
-    rows = texts.select("chunk", F.col("doc_id").alias("key"), F.lit(None).cast("double").alias("value"), F.col("held_out").alias("flag"), "text")
-    rows = rows.union(answers.withColumn("text", F.lit(None).cast("binary")))
+    answers = word_counts(words).withColumn("flag", F.lit(True)).union(sequence_scores(asked.where("NOT is_token")).withColumn("flag", F.lit(False)))
+    # Documents and answers share one table, so that a chunk can be read row by row instead of as two whole tables.
+    rows = texts.withColumnRenamed("held_out", "flag").unionByName(answers, allowMissingColumns=True)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _scored(batches, sizes.tokens, sizes.words)
+        return _scored(_unpacked(batches), sizes.tokens, sizes.words)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return rows.groupBy("chunk").applyInArrow(scored, schema)
