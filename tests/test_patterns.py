@@ -69,6 +69,20 @@ def test_trussness_equals_peeling(edges):
     assert {found[1, u, v] for u, v in GRAPHS[1]} == {6}
 
 
+def test_trussness_sends_on_only_edges_that_make_a_triangle_fall(edges, monkeypatch):
+    sent, stored = [], session.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        if name == "edge_values":
+            sent.append(out.count())
+        return out
+
+    monkeypatch.setattr(session, "stored", counted)
+    assert {r.trussness for r in edge_trussness(edges.where("graph_id = 1")).collect()} == {6}
+    assert sent == [15, 0]
+
+
 def test_link_suggestions_equal_brute_force(edges):
     found = sorted(map(tuple, suggest_links(edges, 3).collect()))
     expected = []
